@@ -6,9 +6,12 @@ from spokes.functions.timefns import (
     epoch_seconds,
     flag_is_one,
     from_epoch_seconds,
+    hour_start,
     local_to_utc,
+    micros_between,
     minutes_between,
     seconds_diff,
+    truncate_seconds,
     utc_offset_hours,
 )
 
@@ -17,9 +20,12 @@ __all__ = [
     "epoch_seconds",
     "flag_is_one",
     "from_epoch_seconds",
+    "hour_start",
     "haversine_km",
     "local_to_utc",
+    "micros_between",
     "minutes_between",
     "seconds_diff",
+    "truncate_seconds",
     "utc_offset_hours",
 ]

@@ -77,3 +77,19 @@ def date_key(c: Column | str) -> Column:
 def utc_offset_hours(local: Column | str, utc: Column | str) -> Column:
     """Whole hours from a UTC instant to its wall-clock reading (-4 or -5 in New York)."""
     return (seconds_diff(utc, local) / F.lit(3600)).cast("int")
+
+
+def truncate_seconds(c: Column | str, unit_seconds: int) -> Column:
+    """Naive timestamp floored to a multiple of ``unit_seconds`` since the epoch (60 = minute, 3600 = hour)."""
+    secs = epoch_seconds(c)
+    return from_epoch_seconds(secs - F.pmod(secs, F.lit(unit_seconds)))
+
+
+def hour_start(c: Column | str) -> Column:
+    """Naive timestamp truncated to its hour, staying naive."""
+    return truncate_seconds(c, 3600)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Exact microseconds from ``start`` to ``end`` of naive timestamps."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

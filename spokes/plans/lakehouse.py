@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators.publish import VersionedTable
-from spokes.plans import dimensions, facts, health, staging, stations
+from spokes.plans import availability, dimensions, facts, health, staging, stations
 from spokes.session import prepare, store_root
 from spokes.sources.tables import read_table
 
@@ -130,3 +130,12 @@ class Lakehouse:
             "fct_station_status": self.fct_station_status(),
             "health_mart": self.health_mart(),
         }
+
+    def station_flow_hourly(self) -> DataFrame:
+        """Hourly trip and observed flows per current station, shared by rebalancing and forecasts."""
+        return self._table(
+            "station_flow_hourly",
+            lambda: availability.station_flow_hourly(
+                self.stage_trips(), self.stage_station_status(), self.dim_station(), self.rows("dim_station")
+            ),
+        )

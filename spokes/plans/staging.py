@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import flag_is_one, from_epoch_seconds, local_to_utc, minutes_between
 from spokes.operators.latest import latest_per_key
+from spokes.operators.sequence import with_neighbour_time
 from spokes.schemas import BRONZE_TRIP_COLUMNS, STATUS_FIELDS, STATUS_FLAG_FIELDS
 
 STAGED_TRIP_COLUMNS = [
@@ -105,31 +106,11 @@ def with_gap_minutes(observations: DataFrame, station: str = "station_id", at: s
 
     The first observation of a station and rows with a NULL time get NULL
     (NULL times sort last, so they never precede a timed row).  Times are
-    unique per station after staging.
-
-    The predecessor is found in two levels so that no task holds a whole
-    station's history: rows are windowed per (station, UTC day), and the first
-    row of a day takes the last time of the station's latest earlier day from
-    a per-day summary, which has one row per station and day.
+    unique per station after staging.  A late row gets its own gap and
+    changes its successor's, since the result depends only on the set of rows.
     """
-    day = "_gap_day"
-    timed = observations.withColumn(day, F.to_date(F.col(at)))
-    in_day = Window.partitionBy(station, day).orderBy(at)
-    days = (
-        timed.filter(F.col(at).isNotNull())
-        .groupBy(F.col(station).alias("_d_station"), F.col(day).alias("_d_day"))
-        .agg(F.max(at).alias("_day_last"))
-        .withColumn("_prev_day_last", F.lag("_day_last").over(Window.partitionBy("_d_station").orderBy("_d_day")))
-        .drop("_day_last")
-    )
-    joined = timed.withColumn("_prev", F.lag(at).over(in_day)).join(
-        days, on=[F.col(station).eqNullSafe(F.col("_d_station")), F.col(day) == F.col("_d_day")], how="left"
-    )
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    return joined.select(
-        *observations.columns,
-        F.when(F.col(at).isNotNull(), minutes_between(prev, F.col(at))).alias("gap_minutes"),
-    )
+    prev = with_neighbour_time(observations, station, at, "_prev_at", "previous")
+    return prev.select(*observations.columns, minutes_between("_prev_at", at).alias("gap_minutes"))
 
 
 def observation_gaps(staged_status: DataFrame) -> DataFrame:

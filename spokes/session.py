@@ -15,6 +15,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     zone, so the session runs in UTC.  Adaptive execution re-plans joins and
     coalesces shuffle partitions at runtime.
     """
+    ship_python_helpers()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -22,6 +23,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_python_helpers() -> None:
+    """Send this package's Python helpers (UDFs, stream state functions) to workers by value.
+
+    Executors then need no copy of the package installed to run them.
+    """
+    import spokes
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(spokes)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
