@@ -88,10 +88,36 @@ class VersionedTable:
             return None
         return self.read_meta(meta)
 
+    def _resolve(self, folder: str) -> str:
+        return folder if "://" in folder or folder.startswith("/") else f"{self.root}/{folder}"
+
+    def adopt(self, path: str, schema: T.StructType) -> int:
+        """Start the table from existing files at ``path`` without copying them."""
+        version = max([0, *self.versions()]) + 1
+        meta = {"version": version, "schema": json.loads(schema.json()), "folders": {"adopted": path}}
+        return self.commit_version(meta)
+
+    def append(self, df: DataFrame) -> int:
+        """Add ``df``'s rows as a new version holding every earlier folder plus one new folder.
+
+        Nothing is rewritten; readers see either the table before or after the append.
+        """
+        if self.partition_col is not None:
+            raise ValueError("append is for unpartitioned tables")
+        previous = self.commit()
+        written_before = [int(n[2:]) for n in self._fs.list_names("") if n.startswith("v-")]
+        version = max([0, *self.versions(), *written_before]) + 1
+        folder = f"v-{version:08d}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        folders = dict(previous["folders"]) if previous else {}
+        folders[folder] = folder
+        schema = previous["schema"] if previous else json.loads(df.schema.json())
+        return self.commit_version({"version": version, "schema": schema, "folders": folders})
+
     def read_meta(self, meta: dict) -> DataFrame:
         """The version described by a commit record."""
         schema = T.StructType.fromJson(meta["schema"])
-        paths = [f"{self.root}/{folder}" for folder in meta["folders"].values()]
+        paths = [self._resolve(folder) for folder in meta["folders"].values()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
