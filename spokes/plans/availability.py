@@ -148,18 +148,9 @@ def unique_code_stations(dim_station: DataFrame) -> DataFrame:
     )
 
 
-def station_flow_hourly(
-    staged_trips: DataFrame, staged_status: DataFrame, dim_station: DataFrame, station_rows: int | None = None
-) -> DataFrame:
-    """Per current station and UTC hour: trip flow, observed change in bikes, and the unexplained rest.
-
-    Trips map to a station through codes held by exactly one current station.
-    ``bikes_end`` is the last reading in the hour and ``bikes_start`` the last
-    reading before it, found with a per-station window over hour rows (one
-    row per station and hour, never one per reading).
-    """
+def trip_flows(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None = None) -> DataFrame:
+    """Departures and arrivals per current station and UTC hour (codes held by one current station)."""
     codes = small_side(unique_code_stations(dim_station), station_rows)
-    current_ids = small_side(dim_station.filter("is_current").select(F.col("station_id").alias("_cur")).distinct(), station_rows)
     trip_ends = staged_trips.select(
         F.inline(
             F.array(
@@ -178,11 +169,25 @@ def station_flow_hourly(
             )
         )
     ).filter(F.col("hour_start").isNotNull())
-    flows = (
+    return (
         trip_ends.join(codes, F.col("code") == F.col("_code"))
         .groupBy(F.col("_sid").alias("station_id"), "hour_start")
         .agg(F.sum("out").cast("bigint").alias("trips_out"), F.sum("in_").cast("bigint").alias("trips_in"))
     )
+
+
+def station_flow_hourly(
+    staged_trips: DataFrame, staged_status: DataFrame, dim_station: DataFrame, station_rows: int | None = None
+) -> DataFrame:
+    """Per current station and UTC hour: trip flow, observed change in bikes, and the unexplained rest.
+
+    Trips map to a station through codes held by exactly one current station.
+    ``bikes_end`` is the last reading in the hour and ``bikes_start`` the last
+    reading before it, found with a per-station window over hour rows (one
+    row per station and hour, never one per reading).
+    """
+    current_ids = small_side(dim_station.filter("is_current").select(F.col("station_id").alias("_cur")).distinct(), station_rows)
+    flows = trip_flows(staged_trips, dim_station, station_rows)
     obs = (
         staged_status.filter(F.col("observed_at_utc").isNotNull() & F.col("num_bikes_available").isNotNull())
         .join(current_ids, F.col("station_id") == F.col("_cur"), "left_semi")

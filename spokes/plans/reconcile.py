@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from spokes.functions import haversine_km, truncate_seconds
@@ -25,7 +26,7 @@ def normalize_name(name: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFKC", name).lower().strip())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def normalized_name(names: pd.Series) -> pd.Series:
     """Vectorised ``normalize_name`` for a column of station names."""
     return names.map(normalize_name, na_action="ignore")
