@@ -133,3 +133,19 @@ def source_freshness(bronze_status: DataFrame, now: dt.datetime) -> DataFrame:
         .otherwise("pass")
     )
     return newest.select("max_loaded_at", age.alias("age_minutes"), status.alias("status"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the latest check-run summary.
+LATEST_RUN_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT invocation_id AS run FROM check_results ORDER BY recorded_at DESC, invocation_id DESC LIMIT 1
+), one AS (SELECT (SELECT run FROM latest) AS run)
+SELECT one.run AS invocation_id,
+  count(c.invocation_id) AS tests_total,
+  count(*) FILTER (WHERE c.status = 'pass') AS tests_passed,
+  count(*) FILTER (WHERE c.status = 'warn') AS tests_warned,
+  count(*) FILTER (WHERE c.status IN ('error', 'fail')) AS tests_failed,
+  CAST(round(count(*) FILTER (WHERE c.status IN ('error', 'fail')) / nullif(count(c.invocation_id), 0), 4) AS DOUBLE) AS test_error_rate
+FROM one LEFT JOIN check_results c ON c.invocation_id = one.run
+GROUP BY one.run
+"""

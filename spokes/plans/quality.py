@@ -303,3 +303,24 @@ def silver_gate(models: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if(F.col("status") == "warn").alias("warned"),
     )
     return summary.withColumn("gate", F.when(F.col("failed") == 0, "open").otherwise("closed"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the accepted-values check; it stages trips first.
+ACCEPTED_VALUES_SQL = """
+WITH staged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ride_id
+      ORDER BY _ingested_at DESC, _batch_id DESC NULLS LAST, rideable_type DESC NULLS LAST,
+        started_at DESC NULLS LAST, ended_at DESC NULLS LAST, start_station_name DESC NULLS LAST,
+        start_station_id DESC NULLS LAST, end_station_name DESC NULLS LAST, end_station_id DESC NULLS LAST,
+        start_lat DESC NULLS LAST, start_lng DESC NULLS LAST, end_lat DESC NULLS LAST, end_lng DESC NULLS LAST,
+        member_casual DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
+    FROM trip_rows) WHERE rn = 1
+)
+SELECT 'rideable_type' AS column_name, rideable_type AS value, count(*) AS row_count FROM staged
+WHERE rideable_type IS NOT NULL AND rideable_type NOT IN ('classic_bike', 'electric_bike') GROUP BY rideable_type
+UNION ALL
+SELECT 'member_casual', member_casual, count(*) FROM staged
+WHERE member_casual IS NOT NULL AND member_casual NOT IN ('member', 'casual') GROUP BY member_casual
+"""

@@ -233,3 +233,26 @@ def approx_station_duration_quantiles(trips: DataFrame, accuracy: int = 10_000)
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("code", "n", F.col("q")[0].alias("p50_sec"), F.col("q")[1].alias("p90_sec"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for per-code daily usage; it stages trips first.
+STATION_DAILY_USAGE_SQL = """
+WITH staged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ride_id
+      ORDER BY _ingested_at DESC, _batch_id DESC NULLS LAST, rideable_type DESC NULLS LAST,
+        started_at DESC NULLS LAST, ended_at DESC NULLS LAST, start_station_name DESC NULLS LAST,
+        start_station_id DESC NULLS LAST, end_station_name DESC NULLS LAST, end_station_id DESC NULLS LAST,
+        start_lat DESC NULLS LAST, start_lng DESC NULLS LAST, end_lat DESC NULLS LAST, end_lng DESC NULLS LAST,
+        member_casual DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
+    FROM trip_rows) WHERE rn = 1
+), ends AS (
+  SELECT start_station_id AS code, CAST(started_at AS DATE) AS local_date, 1 AS dep, 0 AS arr FROM staged
+  UNION ALL
+  SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM staged
+)
+SELECT code, local_date, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net
+FROM ends WHERE code IS NOT NULL AND code <> '' AND local_date IS NOT NULL
+GROUP BY code, local_date
+"""

@@ -116,3 +116,25 @@ def with_gap_minutes(observations: DataFrame, station: str = "station_id", at: s
 def observation_gaps(staged_status: DataFrame) -> DataFrame:
     """Per staged observation: station, time and minutes since the previous one."""
     return with_gap_minutes(staged_status).select("station_id", "observed_at_utc", "gap_minutes")
+
+
+# Reference SQL (DuckDB, raw tables as views) for the staged trips.
+STAGED_TRIPS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ride_id
+    ORDER BY _ingested_at DESC, _batch_id DESC NULLS LAST, rideable_type DESC NULLS LAST,
+      started_at DESC NULLS LAST, ended_at DESC NULLS LAST, start_station_name DESC NULLS LAST,
+      start_station_id DESC NULLS LAST, end_station_name DESC NULLS LAST, end_station_id DESC NULLS LAST,
+      start_lat DESC NULLS LAST, start_lng DESC NULLS LAST, end_lat DESC NULLS LAST, end_lng DESC NULLS LAST,
+      member_casual DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
+  FROM trip_rows
+)
+SELECT ride_id, rideable_type, started_at,
+  CAST(timezone('UTC', timezone('America/New_York', started_at)) AS TIMESTAMP) AS started_at_utc,
+  ended_at,
+  CAST(timezone('UTC', timezone('America/New_York', ended_at)) AS TIMESTAMP) AS ended_at_utc,
+  start_station_name, start_station_id, end_station_name, end_station_id,
+  start_lat, start_lng, end_lat, end_lng, member_casual, _source_file, _ingested_at, _batch_id
+FROM ranked WHERE rn = 1
+"""
