@@ -61,6 +61,10 @@ class Lakehouse:
             self._tables[name] = table.read()
         return self._tables[name]
 
+    def materialized(self, name: str, build: Callable[[], DataFrame], partition_col: str | None = None) -> DataFrame:
+        """A table written once per application by ``build`` and read back by every later caller."""
+        return self._table(name, build, partition_col)
+
     def rows(self, name: str) -> int:
         """Row count of a materialised table (read from Parquet footers)."""
         if name not in self._rows:
