@@ -78,8 +78,9 @@ def dim_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """The current station table after the latest load."""
-    return stations.latest_snapshot(Lakehouse.open(spark, folder).raw("station_info"))
+    """The current station table after the latest load, published atomically as a new version."""
+    lake = Lakehouse.open(spark, folder)
+    return lake.materialized("station_snapshot", lambda: stations.latest_snapshot(lake.raw("station_info")))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
