@@ -68,8 +68,11 @@ def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_history_build(spark: SparkSession, folder: str) -> DataFrame:
-    """All station loads replayed into the station dimension."""
-    return Lakehouse.open(spark, folder).dim_station()
+    """All station loads applied in order to a persisted history, published as the station dimension."""
+    lake = Lakehouse.open(spark, folder)
+    root = lake.path("station_replay")
+    history = stations.replay_loads(lake.spark, lake.raw("station_info"), f"{root}/history", f"{root}/current_stations")
+    return lake.materialized("station_replay_dim", lambda: stations.dim_station(history))
 
 
 def dim_station(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,3 +156,33 @@ def dim_station(history: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def replay_loads(spark, info: DataFrame, history_root: str, snapshot_root: str) -> DataFrame:
+    """Apply every station-information load in order to a persisted history.
+
+    After each load the station table is replaced by that load and the
+    history is published as a new version that records the applied load, so
+    a rerun skips loads already applied and changes nothing.  Loads are few
+    (one per information snapshot), so the loop runs one small job per load.
+    Returns the final history; it equals ``build_history(info)``.
+    """
+    from spokes.operators.publish import VersionedTable
+
+    history_table = VersionedTable(spark, history_root)
+    snapshot_table = VersionedTable(spark, snapshot_root)
+    meta = history_table.commit()
+    applied = set(meta.get("applied", [])) if meta else set()
+    order = load_times(info).orderBy("load_time", "_batch_id").collect()
+    rows = info.select(*SNAPSHOT_COLUMNS)
+    for load in order:
+        if load["_batch_id"] in applied:
+            continue
+        this_load = rows.filter(F.col("_batch_id") == load["_batch_id"])
+        snapshot_table.publish(
+            latest_per_key(this_load.filter(F.col("station_id").isNotNull()), ["station_id"], ["_ingested_at"] + STATION_TRACKED).select(*SNAPSHOT_COLUMNS)
+        )
+        merged = apply_load(history_table.read(), snapshot_table.read(), load["load_time"])
+        applied.add(load["_batch_id"])
+        history_table.publish(merged, note={"applied": sorted(applied)})
+    return history_table.read()

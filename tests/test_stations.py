@@ -64,3 +64,14 @@ def test_latest_snapshot_drops_absent_stations(spark):
     second = [("a", "A", "x", 1.0, 1.0, 50, T2, "b2")]
     snap = latest_snapshot(spark.createDataFrame(first + second, STATION_INFO_SCHEMA)).collect()
     assert [(r["station_id"], r["capacity"]) for r in snap] == [("a", 50)]
+
+
+def test_replay_persists_and_reruns_idempotently(spark, scratch):
+    from spokes.plans.stations import replay_loads
+
+    df = loads(spark)
+    first = replay_loads(spark, df, f"{scratch}/h", f"{scratch}/s")
+    again = replay_loads(spark, df, f"{scratch}/h", f"{scratch}/s")
+    want = build_history(df)
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
