@@ -38,8 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running context (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting).  Jobs never fall back to a machine-local
-    folder: on a cluster every executor must see the same path.
+    ``spark.checkpoint.dir`` setting).  On a cluster the setting is required,
+    since every executor must see the same path; only a local-mode session,
+    whose executor runs on the driver's machine, gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session: its only executor shares the driver's disk.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spokes-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
