@@ -169,3 +169,11 @@ def duplicate_delivery_report(bronze_status: DataFrame, staged: DataFrame) -> Da
         (F.col("delivered") - F.coalesce("_winners", F.lit(0))).alias("redundant"),
         (F.col("delivered") - F.col("_distinct")).alias("exact_repeats"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for bronze status rows per ingestion minute.
+INGEST_RATE_SQL = """
+SELECT date_trunc('minute', _ingested_at) AS minute_start, count(*) AS rows_delivered,
+  count(DISTINCT station_id) AS stations, count(DISTINCT _batch_id) AS batches
+FROM status_rows GROUP BY 1
+"""

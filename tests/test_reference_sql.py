@@ -10,6 +10,7 @@ import pytest
 from spokes.jobs import checks, core, reports
 from spokes.plans.health import LATEST_RUN_SUMMARY_SQL
 from spokes.plans.quality import ACCEPTED_VALUES_SQL
+from spokes.plans.reconcile import INGEST_RATE_SQL
 from spokes.plans.reports import STATION_DAILY_USAGE_SQL
 from spokes.plans.staging import STAGED_TRIPS_SQL
 from spokes.sources.tables import RAW_TABLES
@@ -19,6 +20,7 @@ CASES = [
     ("latest_run_summary", checks.latest_run_summary, LATEST_RUN_SUMMARY_SQL),
     ("check_accepted_values", checks.check_accepted_values, ACCEPTED_VALUES_SQL),
     ("station_daily_usage", reports.station_daily_usage, STATION_DAILY_USAGE_SQL),
+    ("ingest_rate_per_minute", reports.ingest_rate_per_minute, INGEST_RATE_SQL),
 ]
 
 
