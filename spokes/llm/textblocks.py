@@ -47,7 +47,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-_powers: dict[str, np.ndarray] = {}
+
+
+class Cache(dict):
+    """Arrays a process computes once; sent to another process, it arrives empty."""
+
+    def __reduce__(self) -> tuple:
+        return Cache, ()
+
+
+_powers = Cache()
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
