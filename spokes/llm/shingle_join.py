@@ -18,7 +18,8 @@ are still in different components, skipping pairs whose member counts per hash r
 already rule out the threshold.  Every candidate is checked on the full sets.
 
 Null texts and texts without words have no set and stay alone.  Texts with fewer than
-``n`` words have one member, their whole word sequence.  Repeated rows are fine.
+``n`` words have one member, their whole word sequence.  Repeated rows are fine.  A row
+without an id belongs to the group of rows with the same set, and links nothing else.
 """
 
 from __future__ import annotations
@@ -118,23 +119,33 @@ def choose_boundary(texts: pa.Array, counts: np.ndarray, n: int, percent: int) -
 
 
 def summarise(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, size, class`` per row, and per task one row of hashed member ``counts``."""
+    """``doc_id, size, class, bins`` per row, and per task one row of hashed member ``counts``.
+
+    ``bins`` has the number of members in each of ``BINS`` hash ranges.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, total = ["doc_id", "size", "class", "counts"], np.zeros(COUNTERS, np.int32)
+        names, total = ["doc_id", "size", "class", "bins", "counts"], np.zeros(COUNTERS, np.int32)
         for batch in slices(batches):
             members, ends = shingle_sets(batch["text"], n)
             total += np.bincount((members & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
-            columns = [batch["doc_id"], pa.array(np.diff(ends)), pa.array(set_keys(members, ends)), pa.nulls(len(ends) - 1, pa.binary())]
+            texts = len(ends) - 1
+            cell = np.repeat(np.arange(texts), np.diff(ends)) * BINS + (members >> np.uint64(58)).astype(np.int64)
+            bins = np.bincount(cell, minlength=texts * BINS).astype(np.int32).reshape(-1, BINS)
+            columns = [
+                batch["doc_id"], pa.array(np.diff(ends)), pa.array(set_keys(members, ends)),
+                pa.array([b.tobytes() for b in bins], pa.binary()), pa.nulls(texts, pa.binary()),
+            ]
             yield pa.RecordBatch.from_arrays(columns, names)
         nothing = pa.nulls(1, pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array([total.tobytes()], pa.binary())], names)
+        columns = [nothing, nothing, nothing, pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(run, "doc_id long, size long, class long, counts binary")
+    return docs.mapInArrow(run, "doc_id long, size long, class long, bins binary, counts binary")
 
 
 def shared_signatures(docs: DataFrame, counts: np.ndarray, n: int, percent: int, boundary: int) -> DataFrame:
-    """``signature, class, size``: every inverted list with at least two different sets."""
+    """``signature, class, size``: the inverted lists, without those of a single row."""
     table = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,25 +165,35 @@ def shared_signatures(docs: DataFrame, counts: np.ndarray, n: int, percent: int,
     return near.where(is_first & (shared | F.col("after").isNotNull())).select("signature", "class", "size")
 
 
+def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``u``, ``v``) whose member counts per hash range allow the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.int32).reshape(-1, BINS) for c in ("a", "b"))
+            most = np.minimum(a, b).sum(axis=1)
+            fits = 100 * most >= percent * (a.sum(axis=1) + b.sum(axis=1) - most)
+            yield batch.select(["u", "v"]).filter(pa.array(fits))
+
+    a = classes.select(F.col("class").alias("u"), F.col("bins").alias("a"))
+    b = classes.select(F.col("class").alias("v"), F.col("bins").alias("b"))
+    return pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
+
+
 def load_sets(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
-    """``class, size, members, bins`` for the documents in ``chosen`` (``doc_id``)."""
+    """``class, members`` for the documents in ``chosen`` (``doc_id``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             members, ends = shingle_sets(batch["text"], n)
-            owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-            cell = owner * BINS + (members >> np.uint64(58)).astype(np.int64)
-            bins = np.bincount(cell, minlength=(len(ends) - 1) * BINS).astype(np.int32).reshape(-1, BINS)
             raw = [members[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            columns = [pa.array(set_keys(members, ends)), pa.array(np.diff(ends).astype(np.int32)), pa.array(raw, pa.binary()), pa.array([b.tobytes() for b in bins], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["class", "size", "members", "bins"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(members, ends)), pa.array(raw, pa.binary())], ["class", "members"])
 
-    found = docs.join(chosen, "doc_id", "left_semi").mapInArrow(run, "class long, size int, members binary, bins binary")
-    return found.dropDuplicates(["class"])
+    return docs.join(chosen, "doc_id", "left_semi").mapInArrow(run, "class long, members binary").dropDuplicates(["class"])
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``u``, ``v``) whose sets reach the threshold."""
+def linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``u``, ``v``) whose sets reach the threshold, compared in full."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,9 +206,12 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs, "candidates")
+    used = pairs.select(F.explode(F.array("u", "v")).alias("class")).distinct()
+    sets = stored(load_sets(docs, classes.join(used, "class").select("doc_id"), n), "sets")
     a = sets.select(F.col("class").alias("u"), F.col("members").alias("a"))
     b = sets.select(F.col("class").alias("v"), F.col("members").alias("b"))
-    return pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
+    return stored(pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b").mapInArrow(run, "u long, v long"), "links")
 
 
 def few_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -199,10 +223,10 @@ def few_pairs(lists: DataFrame, percent: int) -> DataFrame:
         found = lists.select("class", "size", F.lag("class").over(order).alias("other"), F.lag("size").over(order).alias("other_size"))
         pairs = found if pairs is None else pairs.union(found)
     fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    return pairs.where(fits).select(F.least("class", "other").alias("u"), F.greatest("class", "other").alias("v")).distinct()
+    return pairs.where(F.col("other").isNotNull() & fits).select(F.least("class", "other").alias("u"), F.greatest("class", "other").alias("v")).distinct()
 
 
-def open_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list in different components that may still reach the threshold."""
     groups = found.select(F.col("node").alias("class"), "component")
     lists = lists.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -213,7 +237,7 @@ def open_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame, percent: int
         lists.join(mixed.where("a <> b").select("signature", "length"), "signature")
         .select("signature", "class", "size", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("class", "size", "component", "own", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), (F.col("own") == F.col("other")).alias("same"))
-        .join(sets.select("class", "bins"), "class")
+        .join(classes.select("class", "bins"), "class")
         .repartition("cell")
         .sortWithinPartitions("cell")
     )
@@ -278,18 +302,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         rows.where("counts IS NOT NULL").select("counts").rdd.map(lambda r: np.frombuffer(r[0], np.int32))
         .treeAggregate(np.zeros(COUNTERS, np.int64), np.add, np.add)
     )
-    sizes = rows.where("counts IS NULL").select("doc_id", "size", "class")
+    sizes = rows.where("counts IS NULL").select("doc_id", "size", "class", "bins")
     sample = docs.where("text IS NOT NULL").limit(BOUNDARY_SAMPLE).toPandas()["text"]
     boundary = choose_boundary(pa.array(sample, pa.string()), counts, n, percent)
     lists = stored(shared_signatures(docs, counts, n, percent, boundary), "set-lists")
-    classes = sizes.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    chosen = classes.join(lists.select("class").distinct(), "class").select("doc_id")
-    sets = stored(load_sets(docs, chosen, n), "sets")
-    links = stored(linked(few_pairs(lists, percent), sets, percent), "links")
-    more = linked(open_pairs(lists, sets, components(links), percent), sets, percent)
+    classes = stored(
+        sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("bins").alias("bins")),
+        "set-classes",
+    )
+    links = linked(possible(few_pairs(lists, percent), classes, percent), docs, classes, n, percent)
+    more = linked(open_pairs(lists, classes, components(links), percent), docs, classes, n, percent)
     groups = components(links.union(more))
     named = (
-        classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
+        classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
     )
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
