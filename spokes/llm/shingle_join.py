@@ -38,11 +38,13 @@ from spokes.session import prepare
 
 COUNTERS = 1 << 20
 #: Texts the boundary between light and heavy sets is fitted on.
-BOUNDARY_SAMPLE = 2_000
+BOUNDARY_SAMPLE = 500
 LARGEST_LIGHT = 60
 #: Members of one list that a task compares at once; longer lists are dealt out as pairs of blocks.
 BLOCK = 1_000
-BINS = 64
+BINS = 512
+#: A count of this many or more is stored as this.
+FULL = 255
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +109,16 @@ def signatures(members: np.ndarray, ends: np.ndarray, counts: np.ndarray, percen
 
 def choose_boundary(texts: pa.Array, counts: np.ndarray, n: int, percent: int) -> int:
     """Size up to which enumerating pairs costs no more than scanning lists."""
-    members, ends = shingle_sets(texts, n)
-    size, load = np.diff(ends), counts.sum() / COUNTERS
-    keys, spare = by_rarity(members, ends, counts), lacking(np.diff(ends), percent)
+    load = counts.sum() / COUNTERS
     scan, pairs = np.zeros(LARGEST_LIGHT + 1), np.zeros(LARGEST_LIGHT + 1)
-    for i in np.flatnonzero((size > 0) & (size <= LARGEST_LIGHT)).tolist():
-        lists = (keys[ends[i] : ends[i] + spare[i] + 1] >> np.uint64(40)).astype(float) - load
-        scan[size[i]] += np.maximum(lists, 1).sum()
-        pairs[size[i]] += (spare[i] + 2) * (spare[i] + 1) / 2
+    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        members, ends = shingle_sets(batch["text"], n)
+        size = np.diff(ends)
+        keys, spare = by_rarity(members, ends, counts), lacking(size, percent)
+        for i in np.flatnonzero((size > 0) & (size <= LARGEST_LIGHT)).tolist():
+            lists = (keys[ends[i] : ends[i] + spare[i] + 1] >> np.uint64(40)).astype(float) - load
+            scan[size[i]] += np.maximum(lists, 1).sum()
+            pairs[size[i]] += (spare[i] + 2) * (spare[i] + 1) / 2
     return int(np.argmax(np.cumsum(scan - pairs)))
 
 
@@ -130,8 +134,8 @@ def summarise(docs: DataFrame, n: int) -> DataFrame:
             members, ends = shingle_sets(batch["text"], n)
             total += np.bincount((members & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
             texts = len(ends) - 1
-            cell = np.repeat(np.arange(texts), np.diff(ends)) * BINS + (members >> np.uint64(58)).astype(np.int64)
-            bins = np.bincount(cell, minlength=texts * BINS).astype(np.int32).reshape(-1, BINS)
+            cell = np.repeat(np.arange(texts), np.diff(ends)) * BINS + (members >> np.uint64(55)).astype(np.int64)
+            bins = np.minimum(np.bincount(cell, minlength=texts * BINS), FULL).astype(np.uint8).reshape(-1, BINS)
             columns = [
                 batch["doc_id"], pa.array(np.diff(ends)), pa.array(set_keys(members, ends)),
                 pa.array([b.tobytes() for b in bins], pa.binary()), pa.nulls(texts, pa.binary()),
@@ -165,19 +169,25 @@ def shared_signatures(docs: DataFrame, counts: np.ndarray, n: int, percent: int,
     return near.where(is_first & (shared | F.col("after").isNotNull())).select("signature", "class", "size")
 
 
+def may_link(a: np.ndarray, b: np.ndarray, m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``m`` and ``n`` members with the counts ``a`` and ``b`` may reach the threshold."""
+    least = np.minimum(a, b)
+    most = least.sum(axis=1, dtype=np.int64)
+    most = np.where((least == FULL).any(axis=1), np.minimum(m, n), most)
+    return 100 * most >= percent * (m + n - most)
+
+
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``u``, ``v``) whose member counts per hash range allow the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.int32).reshape(-1, BINS) for c in ("a", "b"))
-            most = np.minimum(a, b).sum(axis=1)
-            fits = 100 * most >= percent * (a.sum(axis=1) + b.sum(axis=1) - most)
-            yield batch.select(["u", "v"]).filter(pa.array(fits))
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("a", "b"))
+            yield batch.select(["u", "v"]).filter(pa.array(may_link(a, b, *(batch[c].to_numpy() for c in ("m", "n")), percent)))
 
-    a = classes.select(F.col("class").alias("u"), F.col("bins").alias("a"))
-    b = classes.select(F.col("class").alias("v"), F.col("bins").alias("b"))
-    return pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
+    a = classes.select(F.col("class").alias("u"), F.col("bins").alias("a"), F.col("size").alias("m"))
+    b = classes.select(F.col("class").alias("v"), F.col("bins").alias("b"), F.col("size").alias("n"))
+    return pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b", "m", "n").mapInArrow(run, "u long, v long")
 
 
 def load_sets(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
@@ -245,7 +255,7 @@ def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent:
     def compare(rows: pa.Table) -> set[tuple[int, int]]:
         size, component, own, same = (rows[c].to_numpy() for c in ("size", "component", "own", "same"))
         key = rows["class"].to_numpy()
-        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.int32).reshape(-1, BINS)
+        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
         out: set[tuple[int, int]] = set()
         for i in range(len(key) - 1):
             rest = slice(i + 1, None)
@@ -253,8 +263,7 @@ def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent:
             ok &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
             at = np.flatnonzero(ok) + i + 1
             if len(at):
-                most = np.minimum(bins[at], bins[i]).sum(axis=1)
-                at = at[100 * most >= percent * (size[at] + size[i] - most)]
+                at = at[may_link(bins[at], bins[i], size[at], size[i], percent)]
                 out.update((min(key[i], k), max(key[i], k)) for k in key[at])
         return out
 
@@ -307,7 +316,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     boundary = choose_boundary(pa.array(sample, pa.string()), counts, n, percent)
     lists = stored(shared_signatures(docs, counts, n, percent, boundary), "set-lists")
     classes = stored(
-        sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("bins").alias("bins")),
+        sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("bins").alias("bins"), F.first("size").alias("size")),
         "set-classes",
     )
     links = linked(possible(few_pairs(lists, percent), classes, percent), docs, classes, n, percent)
