@@ -194,8 +194,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) -
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document; ``tokenizer_dir`` defaults to the folder in ``TOKENIZER_DIR``."""
+def vocabulary_file(folder: str | None = None) -> str:
+    """The vocabulary in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document of the folder."""
     prepare(spark)
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), file)
+    return encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_file())
