@@ -25,14 +25,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.storage import prepare
 from spokes.llm.textblocks import slices
-from spokes.session import prepare
 
 VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words kept with their ids in each worker before it starts anew; only speed depends on it.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 NEVER = 1 << 60
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -136,7 +136,7 @@ class BytePairs:
         """For each word: number of tokens, their ids joined by commas, and the bytes they decode to."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if len(self.pairs) > 4 * REMEMBERED:
+        if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         out = []
         for k, piece in enumerate(self.special_split.split(text) if self.special_split else [text]):

@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import stored
-from spokes.session import prepare
+from spokes.llm.storage import prepare, stored
 
 # A run of characters is entered at its start only (or where the last match ended), so long runs take linear time.
 PATTERNS = {

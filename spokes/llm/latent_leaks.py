@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.storage import prepare
 from spokes.llm.textblocks import Words, as_bytes, slices, words
-from spokes.session import prepare
 
 BLOCK = 32
 ITEMS = 256

@@ -20,7 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.session import prepare
+from spokes.llm.storage import prepare
+
 
 UNKNOWN = "unknown"
 #: Sentences by which texts declare a licence, by family.

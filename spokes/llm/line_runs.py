@@ -23,8 +23,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import new_path, stored
-from spokes.session import prepare
+from spokes.llm.storage import new_path, prepare, stored
 
 BATCHES = 4
 FAN_IN = 2

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.storage import prepare
 from spokes.llm.textblocks import IS_SPACE, SpanHasher, Words, as_bytes, mix, repeated, slices, words
-from spokes.session import prepare
 
 BUCKETS = 1 << 16
 #: Clean text scores near 0; symbol runs, shouting and tables of fragments score far below.

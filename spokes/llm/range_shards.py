@@ -15,8 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import stored
-from spokes.session import prepare
+from spokes.llm.storage import prepare, stored
 
 SHARDS = 40
 ROW_BYTES = 16

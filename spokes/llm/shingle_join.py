@@ -32,9 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.components import components
-from spokes.llm.storage import stored
+from spokes.llm.storage import prepare, stored
 from spokes.llm.textblocks import as_bytes, mix, slices, words
-from spokes.session import prepare
 
 COUNTERS = 1 << 20
 #: Texts the boundary between light and heavy sets is fitted on.

@@ -6,12 +6,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.session import store_root
+from spokes import session
+
+#: Rows of a table that Spark hands to a Python task at once; texts are long.
+BATCH_ROWS = 1_000
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """The library's session settings, and small batches so that long texts fit in a task's memory."""
+    session.prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return spark
 
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A folder no other run uses."""
-    return f"{store_root(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{session.store_root(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:

@@ -29,9 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import stored
+from spokes.llm.storage import prepare, stored
 from spokes.llm.textblocks import SpanHasher, as_bytes, slices
-from spokes.session import prepare
 
 LENGTH = 200
 ANCHOR = 64

@@ -28,7 +28,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.session import prepare
+from spokes.llm.storage import prepare
+
 
 PART_RULES = 2_000_000
 RULES = [
