@@ -110,7 +110,7 @@ def choose_boundary(texts: pa.Array, counts: np.ndarray, n: int, percent: int) -
     """Size up to which enumerating pairs costs no more than scanning lists."""
     load = counts.sum() / COUNTERS
     scan, pairs = np.zeros(LARGEST_LIGHT + 1), np.zeros(LARGEST_LIGHT + 1)
-    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=1 << 16):
         members, ends = shingle_sets(batch["text"], n)
         size = np.diff(ends)
         keys, spare = by_rarity(members, ends, counts), lacking(size, percent)

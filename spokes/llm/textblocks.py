@@ -63,7 +63,7 @@ _powers = Cache()
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``BASE**i`` and ``BASE**-i`` for i up to ``n``, kept for the next call."""
     if len(_powers.get("up", ())) <= n:
-        size = max(n + 1, 2 * SLICE_BYTES)
+        size = n + n // 4 + 1024
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
             table = np.full(size, base, dtype=np.uint64)
             table[0] = 1
