@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from spokes.plans.lakehouse import HEALTH_NOW, Lakehouse
 from spokes.schemas import CHECK_RESULT_SCHEMA
 
 FRESHNESS_NOW = dt.datetime(2025, 3, 31, 9, 0, 0)
-LOG_INVOCATION_ID = "manual-check-run"
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run_checks(lake: Lakehouse, invocation_id: str, now: dt.datetime) -> DataFra
 
     Only the 37 outcome rows reach the driver.  The results table starts as a
     copy of the landed history and grows by one append per run; the appended
-    rows are returned.
+    rows are returned.  ``invocation_id`` must be new for each run.
     """
     outcomes = quality.outcome_rows(quality.check_outcomes(lake.models(), lake.rows("dim_station")))
     started = time.perf_counter()
@@ -91,7 +91,7 @@ def _exists(lake: Lakehouse, path: str) -> bool:
 
 def check_results_log(spark: SparkSession, folder: str) -> DataFrame:
     """Run all 37 checks and append their results."""
-    return run_checks(Lakehouse.open(spark, folder), LOG_INVOCATION_ID, HEALTH_NOW)
+    return run_checks(Lakehouse.open(spark, folder), f"manual-{uuid.uuid4().hex}", HEALTH_NOW)
 
 
 def latest_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,10 +125,10 @@ def rebalancing_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
     recs = recommendations(lake, HEALTH_NOW)
     history = lake.path("recommendation_history")
-    recs.withColumn("recommended_at", F.lit(HEALTH_NOW).cast("timestamp_ntz")).write.mode("append").parquet(history)
-    return spark.read.parquet(history).filter(F.col("recommended_at") == F.lit(HEALTH_NOW).cast("timestamp_ntz")).drop(
-        "recommended_at"
-    )
+    run_id = uuid.uuid4().hex
+    stamped = recs.withColumns({"recommended_at": F.lit(HEALTH_NOW).cast("timestamp_ntz"), "run_id": F.lit(run_id)})
+    stamped.write.mode("append").parquet(history)
+    return spark.read.schema(stamped.schema).parquet(history).filter(F.col("run_id") == run_id).drop("recommended_at", "run_id")
 
 
 def station_xref(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _run_root(lake: Lakehouse, name: str) -> str:
 
 def run_poll_publish(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Drain the stored feed polls through the change filter; return the published messages."""
-    docs = runner.file_stream(spark, folder, runner.FEED_DOC_SCHEMA, "feed_docs.parquet")
+    docs = runner.table_stream(spark, f"{folder}/feed_docs.parquet", runner.FEED_DOC_SCHEMA)
     query = runner.publish_changes(docs, root, f"{root}/_checkpoint_poll")
     query.awaitTermination()
     if not _exists(spark, f"{root}/messages"):
@@ -40,22 +40,25 @@ def run_poll_publish(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 
 def status_poll_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Station entries of the feed polls whose last_reported changed, one message each."""
+    """Station entries of the feed polls whose last_reported changed, one message each.
+
+    State and output stay in one place, so another run publishes only what new polls change.
+    """
     lake = Lakehouse.open(spark, folder)
-    return run_poll_publish(lake.spark, folder, _run_root(lake, "status_poll_publish"))
+    return run_poll_publish(lake.spark, folder, lake.path("status_poll_publish"))
 
 
-def run_consume(spark: SparkSession, source: str, pattern: str | None, root: str) -> tuple[DataFrame, DataFrame]:
-    messages = runner.file_stream(spark, source, runner.MESSAGE_SCHEMA, pattern)
+def run_consume(spark: SparkSession, source: str, root: str) -> tuple[DataFrame, DataFrame]:
+    messages = runner.table_stream(spark, source, runner.MESSAGE_SCHEMA)
     query = runner.consume_messages(messages, root, f"{root}/_checkpoint_consume")
     query.awaitTermination()
     return runner.read_consumed(spark, root)
 
 
 def status_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid status readings appended to bronze by the message consumer."""
+    """Valid status readings appended to bronze by the message consumer; another run consumes only new messages."""
     lake = Lakehouse.open(spark, folder)
-    valid, _ = run_consume(lake.spark, folder, "status_messages.parquet", _run_root(lake, "status_consume"))
+    valid, _ = run_consume(lake.spark, f"{folder}/status_messages.parquet", lake.path("status_consume"))
     return valid
 
 
@@ -76,7 +79,7 @@ def status_refresh_cycle(spark: SparkSession, folder: str, now: dt.datetime = CY
         F.col("payload").alias("data"),
     )
     as_messages.write.parquet(f"{root}/topic")
-    valid, dead = run_consume(lake.spark, f"{root}/topic", None, f"{root}/consumed")
+    valid, dead = run_consume(lake.spark, f"{root}/topic", f"{root}/consumed")
     bronze = lake.raw("status_rows").unionByName(valid.drop("message_id").select(*STATUS_FIELDS, "_ingested_at", "_batch_id"))
     fact = facts.fct_station_status(staging.stage_station_status(bronze), lake.dim_station(), lake.rows("dim_station"))
     fact.write.partitionBy("date_key").parquet(f"{root}/fct_station_status")

@@ -1,8 +1,8 @@
 """Atomic publishing of table versions on any Hadoop-compatible file system.
 
 A table is a folder of immutable version folders plus a ``_commits`` folder.
-A version becomes visible only when its commit file is created, which is a
-single atomic file creation; a writer that fails before that leaves the
+A version becomes visible only when its complete commit file is renamed into
+place, which is atomic and never overwrites; a writer that fails before that leaves the
 previous version current and readable.  Partitioned tables record which
 version folder holds each partition, so a refresh rewrites only the partitions
 it touches and the commit switches all of them at once.
@@ -11,6 +11,7 @@ it touches and the commit switches all of them at once.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class _FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._root = self._jvm.org.apache.hadoop.fs.Path(root)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,12 +48,16 @@ class _FileSystem:
             stream.close()
 
     def create_text(self, rel: str, text: str) -> None:
-        """Create a new file; fails if it exists, so two writers cannot both commit a version."""
-        out = self._fs.create(self.path(rel), False)
+        """Create a new file that is complete once visible; fails if it exists, so two writers cannot both commit a version."""
+        draft, final = self.path(f"{rel}.{uuid.uuid4().hex}.draft"), self.path(rel)
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        no_options = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), no_options)
 
 
 def partition_dir(value) -> str:

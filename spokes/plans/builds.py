@@ -54,9 +54,7 @@ def build_silver(lake: Lakehouse) -> DataFrame:
     """
     models = {"stage_trips": lake.stage_trips(), "stage_station_status": lake.stage_station_status()}
     lake.station_history()
-    rows = [c for c in quality.NOT_NULL_CHECKS + quality.EXPRESSION_CHECKS if c.model in quality.SILVER_MODELS]
-    counts = quality.row_check_counts(models, rows).select("test_name", "severity", "failures")
-    return quality.outcome_rows(counts)
+    return quality.silver_outcomes(models)
 
 
 def build_gold(lake: Lakehouse, release_root: str | None = None) -> DataFrame:

@@ -78,7 +78,10 @@ def refresh_status_fact(
     redo = touched & ((at >= F.col("_t0")) | (at.isNull() & (F.col("_nulls") > 0)))
     before = cur.filter(touched & (at < F.col("_t0")))
     pred = before.groupBy("station_id").agg(F.max("observed_at_utc").alias("_pred"))
-    old_tail = cur.filter(redo & at.isNotNull()).join(fresh.select("station_id", "observed_at_utc"), ["station_id", "observed_at_utc"], "left_anti")
+    # Readings of unknown stations (NULL id) are replaced like all others.
+    again = fresh.select(F.col("station_id").alias("_station"), F.col("observed_at_utc").alias("_at"))
+    same = F.col("station_id").eqNullSafe(F.col("_station")) & (at == F.col("_at"))
+    old_tail = cur.filter(redo & at.isNotNull()).join(again, same, "left_anti")
     tail_cols = staging.STAGED_STATUS_COLUMNS
     recompute = old_tail.select(*tail_cols).unionByName(fresh.select(*tail_cols))
     recompute = recompute.join(pred, recompute.station_id.eqNullSafe(pred.station_id), "left").select(

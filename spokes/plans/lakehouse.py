@@ -105,11 +105,10 @@ class Lakehouse:
         ).drop("obs_date")
 
     def health_mart(self, now: dt.datetime = HEALTH_NOW) -> DataFrame:
-        """The one-row health mart, replaced atomically as a new version."""
-        return self._table(
-            "health_mart",
-            lambda: health.health_mart(self.raw("check_results"), self.fct_trip(), self.fct_station_status(), now),
-        )
+        """The one-row health mart as of ``now``, replaced atomically as a new version."""
+        table = VersionedTable(self.spark, self.path("health_mart"))
+        table.publish(health.health_mart(self.raw("check_results"), self.fct_trip(), self.fct_station_status(), now))
+        return table.read()
 
     def dim_time(self) -> DataFrame:
         return dimensions.dim_time(self.spark)

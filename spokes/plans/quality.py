@@ -287,8 +287,8 @@ def outcome_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def silver_gate(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The ten silver checks and the gate: open when none fails; warnings do not block."""
+def silver_outcomes(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Status and message of each of the ten silver checks."""
     silver_rows = [c for c in NOT_NULL_CHECKS + EXPRESSION_CHECKS if c.model in SILVER_MODELS]
     rows = row_check_counts(models, silver_rows).select("test_name", "severity", "failures")
     trips = models["stage_trips"]
@@ -296,8 +296,12 @@ def silver_gate(models: Mapping[str, DataFrame]) -> DataFrame:
     uniq = _counted(dup, "unique:stage_trips:ride_id")
     bad = accepted_value_violations(trips)
     acc = [_counted(bad.filter(F.col("column_name") == c), f"accepted_values:{m}:{c}") for m, c, _ in ACCEPTED_VALUES]
-    statuses = outcome_rows(reduce(DataFrame.unionByName, [rows, uniq, *acc]))
-    summary = statuses.agg(
+    return outcome_rows(reduce(DataFrame.unionByName, [rows, uniq, *acc]))
+
+
+def silver_gate(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The gate over the ten silver checks: open when none fails; warnings do not block."""
+    summary = silver_outcomes(models).agg(
         F.count(F.lit(1)).alias("silver_checks"),
         F.count_if(F.col("status").isin("fail", "error")).alias("failed"),
         F.count_if(F.col("status") == "warn").alias("warned"),

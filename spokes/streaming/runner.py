@@ -23,12 +23,15 @@ MESSAGE_SCHEMA = "message_id string, publish_time timestamp_ntz, delivery_attemp
 BRONZE_STATUS_COLUMNS = ["message_id", *feeds.STATUS_FIELDS, "_ingested_at", "_batch_id"]
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, pattern: str | None = None, files_per_batch: int = 1):
-    """A stream of the Parquet files in ``folder`` (optionally those matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def table_stream(spark: SparkSession, path: str, schema: str):
+    """A stream of the Parquet table at ``path``, be it one file or a folder of files.
+
+    All files not seen before form one micro-batch: the rows of a table are in no
+    particular order across its files, and the change filter needs its polls in order.
+    """
+    path = path.rstrip("/")
+    # Spark streams a single file only if the path is a pattern; this one matches the path itself.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _write_batch(df: DataFrame, path: str, epoch: int) -> None:

@@ -7,36 +7,47 @@ from spokes.plans.ingest import mark_loaded, pending_downloads, upsert_manifest
 from spokes.schemas import MANIFEST_SCHEMA
 from spokes.sources import archives, feeds, listing
 
-# Listing pages, archives and messages below are made up for the tests.
-PAGE = """<?xml version="1.0" encoding="UTF-8"?>
-<ListBucketResult xmlns="urn:example:listing">
-<Contents><Key>2023-cityride-tripdata.zip</Key><ETag>&quot;aa&quot;</ETag><Size>10</Size></Contents>
-<Contents><Key>202401-cityride-tripdata.zip</Key><ETag>&quot;bb&quot;</ETag><Size>20</Size></Contents>
-<Contents><Size>5</Size><Key>JC-202401-cityride-tripdata.csv.zip</Key></Contents>
-<Contents><ETag>&quot;dd&quot;</ETag></Contents>
-<Contents><Key>index.html</Key><ETag>&quot;ee&quot;</ETag></Contents>
-</ListBucketResult>"""
-
-
-def test_listing_entries(spark):
-    pages = spark.createDataFrame([("p1", PAGE)], "page_key string, body string")
-    rows = {r["key"]: (r["etag"], r["size"]) for r in listing.listing_entries(pages).collect()}
-    assert rows == {
-        "2023-cityride-tripdata.zip": ("aa", 10),
-        "202401-cityride-tripdata.zip": ("bb", 20),
-        "JC-202401-cityride-tripdata.csv.zip": ("", 5),
-        "index.html": ("ee", 0),
-    }
-
-
-def test_resolve_periods(spark, monkeypatch):
-    monkeypatch.setattr(listing, "ARCHIVE_STEM", "-cityride-tripdata")
-    pages = spark.createDataFrame([("p1", PAGE)], "page_key string, body string")
-    req = listing.period_requests(spark, ["", "JC"], [(2024, 1), (2023, 1), (2030, 1)])
-    out = {(r["grp"], r["yr"], r["mon"]): (r["status"], r["key"]) for r in listing.resolve_periods(req, listing.listing_entries(pages)).collect()}
-    assert out[("", 2024, 1)] == ("found", "202401-cityride-tripdata.zip")
-    assert out[("JC", 2024, 1)] == ("found", "JC-202401-cityride-tripdata.csv.zip")
-    assert out[("", 2023, 1)][0] == "missing" and out[("JC", 2030, 1)][0] == "missing"
+# The listing, archives and messages below are made up for the tests.
+def listing_page(*entries):
+    """A page of the object store; each entry maps element names to text."""
+    parts = ["<Contents>" + "".join(f"<{k}>{v}</{k}>" for k, v in e.items()) + "</Contents>" for e in entries]
+    return '<?xml version="1.0"?><ListBucketResult xmlns="urn:store">' + "".join(parts) + "</ListBucketResult>"
+
+
+PAGES = [
+    ("first", listing_page(
+        {"Key": "202502-tripdata.zip", "ETag": "&quot;f0&quot;", "Size": 700, "StorageClass": "COLD"},
+        {"Key": "202503-tripdata.zip", "ETag": "f1", "Size": 710},
+        {"Key": "202503-tripdata.csv.zip", "ETag": "&quot;f2&quot;", "Size": 711},
+        {"Key": "", "Size": 3},
+    )),
+    ("second", listing_page(
+        {"Key": "202502-tripdata.zip", "ETag": "&quot;f0&quot;", "Size": 700},
+        {"Key": "202504-tripdata.zip.tmp", "Size": 9},
+        {"Key": "a &amp; b.txt"},
+    )),
+]
+
+
+def test_listing_keeps_every_named_entry(spark):
+    rows = listing.listing_entries(spark.createDataFrame(PAGES, "page_key string, body string")).collect()
+    assert sorted((r["page_key"], r["key"], r["etag"], r["size"]) for r in rows) == [
+        ("first", "202502-tripdata.zip", "f0", 700),
+        ("first", "202503-tripdata.csv.zip", "f2", 711),
+        ("first", "202503-tripdata.zip", "f1", 710),
+        ("second", "202502-tripdata.zip", "f0", 700),
+        ("second", "202504-tripdata.zip.tmp", "", 9),
+        ("second", "a & b.txt", "", 0),
+    ]
+
+
+def test_month_resolves_to_its_one_archive(spark):
+    entries = listing.listing_entries(spark.createDataFrame(PAGES, "page_key string, body string"))
+    wanted = listing.period_requests(spark, [""], [(2025, 2), (2025, 3), (2025, 4)])
+    out = {r["mon"]: (r["status"], r["key"]) for r in listing.resolve_periods(wanted, entries).collect()}
+    assert out[2] == ("found", "202502-tripdata.zip")  # listed on two pages, still one archive
+    assert out[3][0] == "ambiguous"
+    assert out[4][0] == "missing"  # an unfinished upload is no archive
 
 
 def test_manifest_upsert_and_pending(spark):

@@ -59,11 +59,14 @@ def test_station_key_and_current_flag(spark):
     assert dim.filter("is_current").groupBy("station_id").count().filter("count > 1").count() == 0
 
 
-def test_latest_snapshot_drops_absent_stations(spark):
-    first = [("a", "A", "x", 1.0, 1.0, 43, T1, "b1"), ("b", "B", "y", 1.0, 1.0, 21, T1, "b1")]
-    second = [("a", "A", "x", 1.0, 1.0, 50, T2, "b2")]
-    snap = latest_snapshot(spark.createDataFrame(first + second, STATION_INFO_SCHEMA)).collect()
-    assert [(r["station_id"], r["capacity"]) for r in snap] == [("a", 50)]
+def test_snapshot_has_one_row_per_station_of_tied_loads(spark):
+    rows = [
+        info("dock", "D7", 31, T1, "early"),
+        info("quay", "Q1", 12, T2, "twice-a"), info("quay", "Q1", 12, T2, "twice-a"),
+        info("quay", "Q1", 12, T2, "twice-b"), info("yard", "Y2", None, T2, "twice-b"),
+    ]
+    snapshot = latest_snapshot(spark.createDataFrame(rows, STATION_INFO_SCHEMA)).collect()
+    assert sorted((r["station_id"], r["capacity"]) for r in snapshot) == [("quay", 12), ("yard", None)]
 
 
 def test_replay_persists_and_reruns_idempotently(spark, scratch):

@@ -1,7 +1,10 @@
 import datetime as dt
+import glob
 import json
+import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from spokes.operators.publish import Release, VersionedTable
@@ -13,70 +16,71 @@ def poll(doc_id, minute, entries):
     return (doc_id, dt.datetime(2025, 4, 1, 0, minute), body)
 
 
-def expected_changes(polls):
-    """Plain-Python reading of the change rule, for comparison."""
-    stored, out = {}, []
-    for doc_id, _, body in sorted(polls, key=lambda p: (p[1], p[0])):
-        entries = json.loads(body)["data"]["stations"]
-        seen = dict(stored)
-        for e in entries:
-            sid, rep = e.get("station_id"), e.get("last_reported")
-            if sid is None or rep is None:
-                continue
-            if seen.get(sid) != rep:
-                out.append((doc_id, sid, rep))
-                stored[sid] = rep
-    return sorted(out)
-
-
+# Feed polls and queue messages made up for the tests.
 POLLS = [
-    poll(1, 0, [{"station_id": "a", "last_reported": 100}, {"station_id": "b", "last_reported": 200}]),
-    poll(2, 2, [{"station_id": "a", "last_reported": 100}, {"station_id": "b", "last_reported": 999, "x": 1}]),
-    poll(3, 4, [{"station_id": "a", "last_reported": 200}, {"station_id": "a", "last_reported": 200}]),
-    poll(4, 6, [{"station_id": "a", "last_reported": 100}, {"last_reported": 5}]),
+    poll(11, 0, [{"station_id": "pier", "last_reported": 5000}, {"station_id": "mill", "last_reported": 5010}]),
+    (12, dt.datetime(2025, 4, 1, 0, 1), '{"data": {"stations": [{"station_id": "pier", "last_re'),
+    poll(13, 2, [{"station_id": "mill", "last_reported": 5010, "is_renting": 0}, {"station_id": "dome", "last_reported": 5020}]),
+    poll(14, 3, []),
+    poll(15, 4, [{"station_id": "pier", "last_reported": 5100}]),
+    poll(16, 5, [{"station_id": "pier", "last_reported": 5000}, {"station_id": None, "last_reported": 1}]),
+    poll(17, 6, [{"station_id": "pier", "last_reported": 5000}, {"station_id": "dome", "last_reported": 5021}]),
 ]
-
-
-def _write_polls(spark, folder, polls):
-    for p in polls:
-        spark.createDataFrame([p], runner.FEED_DOC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-
-
-def test_change_filter_stream_with_restart(spark, scratch):
-    src = f"{scratch}/feed"
-    _write_polls(spark, src, POLLS[:2])
-    out = f"{scratch}/out"
-    ck = f"{scratch}/ck"
-    runner.publish_changes(runner.file_stream(spark, src, runner.FEED_DOC_SCHEMA), out, ck).awaitTermination()
-    _write_polls(spark, src, POLLS[2:])
-    runner.publish_changes(runner.file_stream(spark, src, runner.FEED_DOC_SCHEMA), out, ck).awaitTermination()
-    got = sorted((r["doc_id"], r["station_id"], r["last_reported"]) for r in runner.read_published(spark, out).collect())
-    assert got == expected_changes(POLLS)
-    # 100, 100, 200, 100 for station a passes three times
-    assert [g for g in got if g[1] == "a"] == [(1, "a", 100), (3, "a", 200), (3, "a", 200), (4, "a", 100)]
-    payload = [r["payload"] for r in runner.read_published(spark, out).collect() if r["doc_id"] == 2][0]
-    assert json.loads(payload) == {"station_id": "b", "last_reported": 999, "x": 1}
-
-
-def test_consumer_splits_valid_and_dead_letters(spark, scratch):
-    # Queue messages made up for the test.
-    msgs = [
-        ("m1", dt.datetime(2025, 4, 1), 1, '{"station_id": "a", "num_bikes_available": 3, "last_reported": 1}'),
-        ("m2", dt.datetime(2025, 4, 1), 1, '{"station_id": "b", "num_bikes_available": 0, "last_reported": 2}'),
-        ("m3", dt.datetime(2025, 4, 1), 1, '{"station_id": "c"}'),
-    ]
-    src = f"{scratch}/msgs"
-    spark.createDataFrame(msgs, runner.MESSAGE_SCHEMA).write.parquet(src)
-    out = f"{scratch}/out"
-    q = runner.consume_messages(runner.file_stream(spark, src, runner.MESSAGE_SCHEMA), out, f"{scratch}/ck")
-    q.awaitTermination()
-    valid, dead = runner.read_consumed(spark, out)
-    assert sorted(r["station_id"] for r in valid.collect()) == ["a", "b"]
-    d = dead.collect()
-    assert len(d) == 1 and d[0]["data"] == msgs[2][3] and d[0]["reason"] == "missing_last_reported"
-    # a rerun from the checkpoint finds nothing new
-    runner.consume_messages(runner.file_stream(spark, src, runner.MESSAGE_SCHEMA), out, f"{scratch}/ck").awaitTermination()
-    assert runner.read_consumed(spark, out)[0].count() == 2
+PUBLISHED = [(11, "mill", 5010), (11, "pier", 5000), (13, "dome", 5020), (15, "pier", 5100), (16, "pier", 5000), (17, "dome", 5021)]
+
+
+def published(spark, out):
+    return sorted((r["doc_id"], r["station_id"], r["last_reported"]) for r in runner.read_published(spark, out).collect())
+
+
+def publish(spark, source, out):
+    runner.publish_changes(runner.table_stream(spark, source, runner.FEED_DOC_SCHEMA), out, f"{out}-state").awaitTermination()
+
+
+def test_changes_are_the_same_for_any_layout_of_the_table(spark, scratch):
+    whole, parts = f"{scratch}/one.parquet", f"{scratch}/many.parquet"
+    table = spark.createDataFrame(POLLS, runner.FEED_DOC_SCHEMA)
+    table.coalesce(1).write.parquet(f"{scratch}/single")
+    os.link(glob.glob(f"{scratch}/single/part-*.parquet")[0], whole)
+    for p in reversed(POLLS):  # later polls in older files
+        spark.createDataFrame([p], runner.FEED_DOC_SCHEMA).coalesce(1).write.mode("append").parquet(parts)
+    for source in (whole, parts):
+        publish(spark, source, f"{source}-out")
+        assert published(spark, f"{source}-out") == PUBLISHED
+
+
+def test_restart_continues_from_the_last_values(spark, scratch):
+    source, out = f"{scratch}/feed.parquet", f"{scratch}/out"
+    for part in (POLLS[:4], POLLS[4:], []):
+        if part:
+            spark.createDataFrame(part, runner.FEED_DOC_SCHEMA).write.mode("append").parquet(source)
+        publish(spark, source, out)
+    assert published(spark, out) == PUBLISHED
+
+
+def test_consumer_sorts_out_unusable_messages_once(spark, scratch):
+    at = dt.datetime(2025, 4, 2, 8)
+    usable = [("u1", at, 1, '{"station_id": "pier", "last_reported": 5000, "num_bikes_available": 9}'), ("u2", at, 3, '{"last_reported": 7, "station_id": "dome"}')]
+    unusable = [("x1", at, 1, '{"last_reported": 5000}'), ("x2", at, 1, "[1, 2]"), ("x3", at, 1, "")]
+    source, out = f"{scratch}/queue.parquet", f"{scratch}/out"
+    spark.createDataFrame(usable + unusable, runner.MESSAGE_SCHEMA).repartition(3).write.parquet(source)
+    for _ in range(2):  # the second run finds nothing new
+        runner.consume_messages(runner.table_stream(spark, source, runner.MESSAGE_SCHEMA), out, f"{scratch}/state").awaitTermination()
+        valid, dead = runner.read_consumed(spark, out)
+        assert sorted(r["message_id"] for r in valid.collect()) == ["u1", "u2"]
+        assert sorted((r["message_id"], r["data"]) for r in dead.collect()) == [(m[0], m[3]) for m in unusable]
+
+
+def test_half_written_commit_leaves_the_table_readable(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.publish(spark.createDataFrame([(1,)], "v int"))
+    with open(f"{scratch}/t/_commits/00000002.json.0.draft", "w") as f:
+        f.write('{"vers')
+    assert [r["v"] for r in table.read().collect()] == [1]
+    table.publish(spark.createDataFrame([(2,)], "v int"))
+    assert [r["v"] for r in table.read().collect()] == [2]
+    with pytest.raises(Exception, match="(?i)exist"):
+        table._fs.create_text("_commits/00000002.json", "{}")
 
 
 def test_versioned_table_partitions_and_failed_write(spark, scratch):
