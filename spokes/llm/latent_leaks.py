@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import prepare
+from spokes.llm.storage import prepare, sum_arrays
 from spokes.llm.textblocks import Words, as_bytes, slices, words
 
 BLOCK = 32
@@ -122,10 +122,7 @@ def latent_axes(docs: DataFrame, terms: Terms, weight: np.ndarray, items: np.nda
             total += sums((images[block] + earlier)[order], term[order], n)
         yield pa.RecordBatch.from_arrays([pa.array([(total * weight[:, None]).tobytes()], pa.binary())], ["part"])
 
-    sketch = (
-        docs.mapInArrow(run, "part binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32).reshape(draw.shape))
-        .treeAggregate(np.zeros(draw.shape), np.add, np.add)
-    )
+    sketch = sum_arrays(docs.mapInArrow(run, "part binary"), np.float32, draw.size).reshape(draw.shape)
     sketch = sketch + items.T @ (items @ draw) * max(1.0, np.abs(sketch).max() / 100)
     core = draw.T @ sketch
     values, vectors = np.linalg.eigh((core + core.T) / 2)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.components import components
-from spokes.llm.storage import prepare, stored
+from spokes.llm.storage import prepare, stored, sum_arrays
 from spokes.llm.textblocks import as_bytes, mix, slices, words
 
 COUNTERS = 1 << 20
@@ -306,10 +306,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = stored(summarise(docs, n), "set-sizes")
-    counts = (
-        rows.where("counts IS NOT NULL").select("counts").rdd.map(lambda r: np.frombuffer(r[0], np.int32))
-        .treeAggregate(np.zeros(COUNTERS, np.int64), np.add, np.add)
-    )
+    counts = sum_arrays(rows.where("counts IS NOT NULL").select("counts"), np.int32, COUNTERS)
     sizes = rows.where("counts IS NULL").select("doc_id", "size", "class", "bins")
     sample = docs.where("text IS NOT NULL").limit(BOUNDARY_SAMPLE).toPandas()["text"]
     boundary = choose_boundary(pa.array(sample, pa.string()), counts, n, percent)

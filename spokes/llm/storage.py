@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from spokes import session
@@ -29,3 +30,17 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     path = new_path(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sum_arrays(rows: DataFrame, kind: type, size: int) -> np.ndarray:
+    """Element-wise sum of the arrays of ``size`` numbers that the binary column of ``rows`` holds.
+
+    Each of a few stretches is added up in a task of its own, so the driver gets one array, however many rows there are.
+    """
+
+    def stretches(row: tuple) -> list[tuple[int, np.ndarray]]:
+        wide = np.float64 if np.issubdtype(kind, np.floating) else np.int64
+        return list(enumerate(np.array_split(np.frombuffer(row[0], kind).astype(wide), 16)))
+
+    parts = dict(rows.rdd.flatMap(stretches).reduceByKey(np.add, 16).collect())
+    return np.concatenate([parts[k] for k in sorted(parts)]) if parts else np.zeros(size)
