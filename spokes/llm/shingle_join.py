@@ -13,8 +13,10 @@ differ in few members, so their rarest members must meet:
 at which both ways cost the same on a sample; it changes the speed, never the result.
 
 Groups need no list of all their links.  Round one compares each list member with two
-others only and joins what is linked.  Round two compares all members of a list that
-are still in different components, skipping pairs whose member counts per hash range
+others only and joins what is linked.  Round two compares members still outside their
+list's lowest component with one member of it, so large groups close up at a cost that
+follows the lists' length.  Round three compares all members of a list that are
+still in different components, skipping pairs whose member counts per hash range
 already rule out the threshold.  Every candidate is checked on the full sets.
 
 Null texts and texts without words have no set and stay alone.  Texts with fewer than
@@ -235,10 +237,27 @@ def few_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.where(F.col("other").isNotNull() & fits).select(F.least("class", "other").alias("u"), F.greatest("class", "other").alias("v")).distinct()
 
 
+def with_components(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """``lists`` with the ``component`` of each class; a class without links is its own."""
+    groups = found.select(F.col("node").alias("class"), "component")
+    return lists.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+
+
+def bridges(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Each list member outside the list's lowest component, with one member of that component."""
+    lists = with_components(lists, found)
+    chance = F.xxhash64("class", "signature").alias("chance")
+    lowest = lists.groupBy("signature").agg(F.min(F.struct("component", chance, "class", "size")).alias("to"))
+    fits = F.least("size", "to.size") * 100 >= F.greatest("size", "to.size") * percent
+    return (
+        lists.join(lowest, "signature").where((F.col("component") != F.col("to.component")) & fits)
+        .select(F.least("class", "to.class").alias("u"), F.greatest("class", "to.class").alias("v")).distinct()
+    )
+
+
 def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list in different components that may still reach the threshold."""
-    groups = found.select(F.col("node").alias("class"), "component")
-    lists = lists.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    lists = with_components(lists, found)
     mixed = lists.groupBy("signature").agg(F.count("*").alias("length"), F.min("component").alias("a"), F.max("component").alias("b"))
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("class"), blocks).cast("int")
@@ -316,6 +335,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "set-classes",
     )
     links = linked(possible(few_pairs(lists, percent), classes, percent), docs, classes, n, percent)
+    across = bridges(lists, components(links), percent)
+    links = links.union(linked(possible(across, classes, percent), docs, classes, n, percent))
     more = linked(open_pairs(lists, classes, components(links), percent), docs, classes, n, percent)
     groups = components(links.union(more))
     named = (
