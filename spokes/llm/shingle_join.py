@@ -256,13 +256,20 @@ def bridges(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
 
 
 def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list in different components that may still reach the threshold."""
+    """Pairs of a list in different components that may still reach the threshold.
+
+    Texts that share a passage share many lists; of lists with the same members only one is compared.
+    """
     lists = with_components(lists, found)
-    mixed = lists.groupBy("signature").agg(F.count("*").alias("length"), F.min("component").alias("a"), F.max("component").alias("b"))
+    members = [F.bit_xor(F.xxhash64("class", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    mixed = (
+        lists.groupBy("signature").agg(F.count("*").alias("length"), F.min("component").alias("a"), F.max("component").alias("b"), *members)
+        .where("a <> b").groupBy("length", "members0", "members1").agg(F.min("signature").alias("signature"))
+    )
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("class"), blocks).cast("int")
     dealt = (
-        lists.join(mixed.where("a <> b").select("signature", "length"), "signature")
+        lists.join(mixed.select("signature", "length"), "signature")
         .select("signature", "class", "size", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("class", "size", "component", "own", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), (F.col("own") == F.col("other")).alias("same"))
         .join(classes.select("class", "bins"), "class")
