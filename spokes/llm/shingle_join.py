@@ -13,11 +13,10 @@ differ in few members, so their rarest members must meet:
 at which both ways cost the same on a sample; it changes the speed, never the result.
 
 Groups need no list of all their links.  Round one compares each list member with two
-others only and joins what is linked.  Round two compares members still outside their
-list's lowest component with one member of it, so large groups close up at a cost that
-follows the lists' length.  Round three compares all members of a list that are
-still in different components, skipping pairs whose member counts per hash range
-already rule out the threshold.  Every candidate is checked on the full sets.
+others only and joins what is linked.  Rounds two and three look at members of a list that are still in different
+components, and skip pairs whose member counts per hash range already rule out the
+threshold.  Round two takes only the likeliest partner of each member, so large groups
+close up at a cost that follows the lists' length; round three takes all that are left.  Every candidate is checked on the full sets.
 
 Null texts and texts without words have no set and stay alone.  Texts with fewer than
 ``n`` words have one member, their whole word sequence.  Repeated rows are fine.  A row
@@ -170,12 +169,12 @@ def shared_signatures(docs: DataFrame, counts: np.ndarray, n: int, percent: int,
     return near.where(is_first & (shared | F.col("after").isNotNull())).select("signature", "class", "size")
 
 
-def may_link(a: np.ndarray, b: np.ndarray, m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of ``m`` and ``n`` members with the counts ``a`` and ``b`` may reach the threshold."""
+def most_alike(a: np.ndarray, b: np.ndarray, m: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Upper bound of the common members of sets of ``m`` and ``n`` members with the counts ``a`` and ``b``, and the union's size then."""
     least = np.minimum(a, b)
     most = least.sum(axis=1, dtype=np.int64)
     most = np.where((least == FULL).any(axis=1), np.minimum(m, n), most)
-    return 100 * most >= percent * (m + n - most)
+    return most, m + n - most
 
 
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +183,8 @@ def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("a", "b"))
-            yield batch.select(["u", "v"]).filter(pa.array(may_link(a, b, *(batch[c].to_numpy() for c in ("m", "n")), percent)))
+            common, union = most_alike(a, b, *(batch[c].to_numpy() for c in ("m", "n")))
+            yield batch.select(["u", "v"]).filter(pa.array(100 * common >= percent * union))
 
     a = classes.select(F.col("class").alias("u"), F.col("bins").alias("a"), F.col("size").alias("m"))
     b = classes.select(F.col("class").alias("v"), F.col("bins").alias("b"), F.col("size").alias("n"))
@@ -243,20 +243,8 @@ def with_components(lists: DataFrame, found: DataFrame) -> DataFrame:
     return lists.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
 
-def bridges(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Each list member outside the list's lowest component, with one member of that component."""
-    lists = with_components(lists, found)
-    chance = F.xxhash64("class", "signature").alias("chance")
-    lowest = lists.groupBy("signature").agg(F.min(F.struct("component", chance, "class", "size")).alias("to"))
-    fits = F.least("size", "to.size") * 100 >= F.greatest("size", "to.size") * percent
-    return (
-        lists.join(lowest, "signature").where((F.col("component") != F.col("to.component")) & fits)
-        .select(F.least("class", "to.class").alias("u"), F.greatest("class", "to.class").alias("v")).distinct()
-    )
-
-
-def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list in different components that may still reach the threshold.
+def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent: int, likeliest: bool = False) -> DataFrame:
+    """Pairs of a list in different components that may still reach the threshold; or only the ``likeliest`` of each member.
 
     Texts that share a passage share many lists; of lists with the same members only one is compared.
     """
@@ -288,7 +276,11 @@ def open_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, percent:
             ok &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
             at = np.flatnonzero(ok) + i + 1
             if len(at):
-                at = at[may_link(bins[at], bins[i], size[at], size[i], percent)]
+                common, union = most_alike(bins[at], bins[i], size[at], size[i])
+                able = 100 * common >= percent * union
+                at = at[able]
+                if likeliest and len(at):
+                    at = at[[np.argmax(common[able] / union[able])]]
                 out.update((min(key[i], k), max(key[i], k)) for k in key[at])
         return out
 
@@ -342,8 +334,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "set-classes",
     )
     links = linked(possible(few_pairs(lists, percent), classes, percent), docs, classes, n, percent)
-    across = bridges(lists, components(links), percent)
-    links = links.union(linked(possible(across, classes, percent), docs, classes, n, percent))
+    links = links.union(linked(open_pairs(lists, classes, components(links), percent, likeliest=True), docs, classes, n, percent))
     more = linked(open_pairs(lists, classes, components(links), percent), docs, classes, n, percent)
     groups = components(links.union(more))
     named = (
