@@ -16,8 +16,7 @@ from spokes.llm.storage import prepare, stored
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     prepare(spark)
-    trusted = quality_ratio.trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_ratio.keep_good(docs, quality_ratio.log_ratios(docs, trusted))
+    return quality_ratio.keep_good(docs, *quality_ratio.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

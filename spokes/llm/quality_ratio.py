@@ -6,6 +6,9 @@ n-grams of ``log(p_trusted / p_raw)``, so length does not matter, and it stays i
 the score reaches a fixed threshold: no draws, the same verdict on every run.
 Plain rules (too few words, too much repetition) come first.
 
+Insults are too few to move that mean, so a document also goes if it holds a word or word
+pair that is far more frequent in texts labelled toxic than in texts labelled harmless.
+
 Null and empty texts have no words and fail the plain rules.  Repeated rows get
 equal verdicts.  Without trusted rows the two multinomials are taken as equal and only the plain rules decide.
 """
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm.storage import prepare
+from spokes.llm.storage import prepare, stored
 from spokes.llm.textblocks import IS_SPACE, SpanHasher, Words, as_bytes, mix, repeated, slices, words
 
 BUCKETS = 1 << 16
@@ -29,6 +32,11 @@ MIN_SCORE = -0.06
 PRIOR = 30
 #: Bound on the trusted documents the target is counted over; 8 bytes each are broadcast.
 MAX_TRUSTED = 200_000
+#: An n-gram is toxic if its share of toxic texts is so many times its share of harmless ones, both with chance allowed for.
+TOXIC_TIMES = 5
+#: Standard deviations of a count that are allowed for.
+CHANCE = 2
+NO_NGRAMS = np.zeros(0, np.uint64)
 MIN_WORDS = 20
 WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -78,6 +86,74 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     return np.log((trusted + PRIOR) / (expected + PRIOR)).astype(np.float32)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
+    """``text, toxic`` of the documents with a label, each text once; of either kind at most ``limit``, the first by hash."""
+    known = labels.where("doc_id IS NOT NULL AND NOT isnan(toxic)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    some = [known.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for kind in ("toxic", "NOT toxic")]
+    return docs.join(F.broadcast(some[0].union(some[1])), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+
+def lower_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every word and every pair of neighbouring words, A-Z folded."""
+    found = words(*as_bytes(texts), lower=True)
+    first, pairs = found.windows(2)
+    return np.concatenate([found.text, found.text[first]]), np.concatenate([found.hashes, pairs])
+
+
+def among(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``hashes`` are in ``known``, which ascends, and the place of each of those."""
+    if not len(known):
+        return np.zeros(len(hashes), bool), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hit = known[place] == hashes
+    return hit, place[hit]
+
+
+def toxic_ngrams(texts: DataFrame) -> np.ndarray:
+    """Hashes, ascending, of the n-grams that tell toxic from harmless ``texts`` (``text``, ``toxic``)."""
+    texts = stored(texts, "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    n_toxic, n_harmless = sizes.get(True, 0), sizes.get(False, 0)
+    if not n_toxic or not n_harmless:
+        return NO_NGRAMS
+
+    def once_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            text, hashes = lower_ngrams(batch["text"])
+            order = np.lexsort((text, hashes))
+            text, hashes = text[order], hashes[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+            ngram, count = np.unique(hashes[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ngram.view(np.int64)), pa.array(count)], ["ngram", "texts"])
+
+    # Fewer texts than that are chance; the share bounds the rows, as a text has only so many n-grams.
+    least = max(CHANCE**2 + 1, n_toxic // 1000)
+    frequent = (
+        texts.where("toxic").select("text").mapInArrow(once_per_text, "ngram long, texts long")
+        .groupBy("ngram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).toPandas()
+    )
+    ngrams = frequent["ngram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(ngrams)
+    ngrams, in_toxic = ngrams[order], frequent["texts"].to_numpy(np.float64)[order]
+
+    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(ngrams), np.int64)
+        for batch in slices(batches):
+            text, hashes = lower_ngrams(batch["text"])
+            hit, place = among(hashes, ngrams)
+            total += np.bincount(np.unique(text[hit] * len(ngrams) + place) % max(len(ngrams), 1), minlength=len(ngrams))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "texts"])
+
+    rows = texts.where("NOT toxic").select("text").mapInArrow(count_known, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toPandas()
+    in_harmless = np.zeros(len(ngrams))
+    in_harmless[rows["place"].to_numpy(np.int64)] = rows["texts"]
+    low = (in_toxic - CHANCE * np.sqrt(in_toxic)) / n_toxic
+    high = (in_harmless + CHANCE * np.sqrt(in_harmless) + 1) / n_harmless
+    return ngrams[low >= TOXIC_TIMES * high]
+
+
 def line_repeats(data: np.ndarray, offsets: np.ndarray, found: Words) -> np.ndarray:
     """Lines per text that have a word and equal an earlier line of the same text."""
     n = len(offsets) - 1
@@ -104,7 +180,7 @@ def word_repeats(found: Words) -> np.ndarray:
     return np.bincount(text[np.cumsum(edges[:-1]) > 0], minlength=len(found.first) - 1)
 
 
-def rate(texts: pa.Array, ratios: np.ndarray) -> dict[str, np.ndarray]:
+def rate(texts: pa.Array, ratios: np.ndarray, toxic: np.ndarray = NO_NGRAMS) -> dict[str, np.ndarray]:
     """All measures and the verdict for each text."""
     data, offsets = as_bytes(texts)
     found = words(data, offsets)
@@ -126,27 +202,30 @@ def rate(texts: pa.Array, ratios: np.ndarray) -> dict[str, np.ndarray]:
     out["score"] = np.bincount(text, ratios[bucket], minlength=n) / np.maximum(1, np.bincount(text, minlength=n))
     out["base_failed"] = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > 30 * out["n_words"])
     out["kept"] = ~out["base_failed"] & (out["score"] >= MIN_SCORE)
+    if len(toxic):
+        text, hashes = lower_ngrams(texts)
+        out["kept"][text[among(hashes, toxic)[0]]] = False
     return out
 
 
-def rate_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def rate_documents(docs: DataFrame, ratios: np.ndarray, toxic: np.ndarray = NO_NGRAMS) -> DataFrame:
     """One row of measures per row of ``docs`` (``doc_id``, ``text``); other columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in RATED.split(",")]
         for batch in slices(batches):
-            found = rate(batch["text"], ratios) | {"doc_id": batch["doc_id"]}
+            found = rate(batch["text"], ratios, toxic) | {"doc_id": batch["doc_id"]}
             yield pa.RecordBatch.from_arrays([pa.array(found[k]) if k != "doc_id" else found[k] for k in names], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, RATED)
 
 
-def keep_good(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def keep_good(docs: DataFrame, ratios: np.ndarray, toxic: np.ndarray = NO_NGRAMS) -> DataFrame:
     """The rows of ``docs`` whose text passes, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array(rate(batch["text"], ratios)["kept"]))
+            yield batch.filter(pa.array(rate(batch["text"], ratios, toxic)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -164,9 +243,13 @@ def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
     )
 
 
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratios and toxic n-grams, as :func:`rate` takes them."""
+    return log_ratios(docs, trusted_ids(labels)), toxic_ngrams(labelled_texts(docs, labels))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document of the folder."""
     prepare(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ratios = log_ratios(docs, trusted_ids(spark.read.parquet(f"{folder}/labels.parquet")))
-    return rate_documents(docs, ratios)
+    return rate_documents(docs, *learn(docs, spark.read.parquet(f"{folder}/labels.parquet")))
