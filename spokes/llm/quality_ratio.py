@@ -3,7 +3,9 @@
 Two multinomials over hashed words and word pairs are counted, one over every
 document and one over the trusted ones.  A document's score is the mean over its
 n-grams of ``log(p_trusted / p_raw)``, so length does not matter, and it stays if
-the score reaches a fixed threshold: no draws, the same verdict on every run.
+the score reaches a fixed threshold: no draws, the same verdict on every run.  Labelled
+documents that were not counted set the zero of the scores, so the threshold means the same
+at every corpus size.
 Plain rules (too few words, too much repetition) come first.
 
 Insults are too few to move that mean, so a document also goes if it holds a word or word
@@ -28,8 +30,10 @@ from spokes.llm.textblocks import IS_SPACE, SpanHasher, Words, as_bytes, mix, re
 BUCKETS = 1 << 16
 #: Clean text scores near 0; symbol runs, shouting and tables of fragments score far below.
 MIN_SCORE = -0.06
-#: So many n-grams spread like the raw corpus are added to each bucket, so rare n-grams hardly count.
-PRIOR = 30
+#: This share of the trusted n-grams, spread like the raw corpus, is added to each bucket, so rare n-grams hardly count.
+PRIOR = 1e-5
+#: One in so many labelled documents is not counted but sets the zero of the scores.
+HELD_OUT = 4
 #: Bound on the trusted documents the target is counted over; 8 bytes each are broadcast.
 MAX_TRUSTED = 200_000
 #: An n-gram is toxic if its share of toxic texts is so many times its share of harmless ones, both with chance allowed for.
@@ -83,7 +87,39 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     raw, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"]], trusted[counts["bucket"]] = counts["raw"], counts["trusted"]
     expected = raw * (trusted.sum() / max(raw.sum(), 1))
-    return np.log((trusted + PRIOR) / (expected + PRIOR)).astype(np.float32)
+    prior = PRIOR * max(trusted.sum(), 1)
+    return np.log((trusted + prior) / (expected + prior)).astype(np.float32)
+
+
+def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that parts ``good`` from ``bad`` with the fewest errors; the lowest of several."""
+    if not len(good):
+        return MIN_SCORE
+    scores = np.unique(np.concatenate([good, bad]))
+    wrong = np.searchsorted(np.sort(good), scores) + len(bad) - np.searchsorted(np.sort(bad), scores)
+    at = int(np.argmin(wrong))
+    # With nothing below, as much room as the lower half of the good scores takes.
+    below = scores[at - 1] if at else 2 * scores[0] - np.median(good)
+    return float((below + scores[at]) / 2 if at else below)
+
+
+def centred(ratios: np.ndarray, held_out: DataFrame) -> np.ndarray:
+    """``ratios`` moved so that ``MIN_SCORE`` parts good from bad texts of ``held_out`` (``text``, ``good``).
+
+    N-grams too rare to be in the trusted texts pull every other text down, the more the smaller
+    the corpus is.  Texts that were not counted as trusted show by how much.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = rate(batch["text"], ratios)
+            use = ~found["base_failed"]
+            yield pa.RecordBatch.from_arrays([pa.array(found["score"][use]), batch["good"].filter(pa.array(use))], ["score", "good"])
+
+    rows = held_out.select("text", "good").mapInArrow(run, "score double, good boolean").toPandas()
+    good = rows["good"].to_numpy(bool)
+    scores = rows["score"].to_numpy(np.float64)
+    return ratios + np.float32(MIN_SCORE - best_cut(scores[good], scores[~good]))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
@@ -245,7 +281,19 @@ def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
 
 def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log ratios and toxic n-grams, as :func:`rate` takes them."""
-    return log_ratios(docs, trusted_ids(labels)), toxic_ngrams(labelled_texts(docs, labels))
+    is_held = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
+    ratios = log_ratios(docs, trusted_ids(labels.where(~is_held)))
+    if ratios.any():
+        ratios = centred(ratios, held_out_texts(docs, labels.where(is_held)))
+    return ratios, toxic_ngrams(labelled_texts(docs, labels))
+
+
+def held_out_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, good`` of at most ``MAX_TRUSTED`` documents labelled either trusted or of low quality."""
+    low = labels.where("quality = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    low = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED // 2).withColumn("good", F.lit(False))
+    good = trusted_ids(labels, MAX_TRUSTED // 2).withColumn("good", F.lit(True))
+    return docs.join(F.broadcast(low.union(good)), "doc_id").select("text", "good")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
