@@ -29,7 +29,7 @@ from spokes.llm.textblocks import Words, as_bytes, slices, words
 BLOCK = 32
 ITEMS = 256
 RANK = 256
-#: Terms in more than this share of all blocks say nothing about an item.
+#: Terms in more than this share of all blocks say little about an item; they count only where an item has too few others.
 COMMON = 0.01
 MIN_COSINE = 0.35
 MIN_SHARE = 0.6
@@ -156,9 +156,14 @@ class LeakFinder:
         self.items = [found.hashes[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         self.terms = Terms(np.unique(found.hashes))
         held, blocks = term_counts(docs, self.terms)
-        self.weight = np.log((blocks + 1) / (held + 1)).astype(np.float32)
-        self.weight[held > max(COMMON * blocks, 10)] = 0
+        self.weight = np.log1p((blocks + 1) / (held + 1)).astype(np.float32)
         term = np.searchsorted(self.terms.vocabulary, found.hashes)
+        ignored = held > max(COMMON * blocks, 10)
+        # The rarer half of each item's terms always counts, so that items which leaked widely or have frequent words only are found.
+        for a, b in zip(found.first[:-1], found.first[1:], strict=True):
+            own = np.unique(term[a:b])
+            ignored[own[np.argsort(held[own], kind="stable")][: -(-len(own) // 2)]] = False
+        self.weight[ignored] = 0
         matrix = np.zeros((len(ids), len(self.weight)), np.float32)
         matrix[found.text, term] = self.weight[term]
         self.axes = latent_axes(docs, self.terms, self.weight, matrix)

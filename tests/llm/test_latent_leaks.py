@@ -34,6 +34,23 @@ def test_whole_and_changed_items_are_found(spark):
     assert left == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_widely_leaked_items_and_frequent_words_are_found(spark):
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choice("abcdefghij") for _ in range(3 + k % 6)) for k in range(4000)]
+    wide, frequent = draw.sample(vocabulary[100:], 30), draw.choices(vocabulary[:40], k=30)
+    docs, want = [], set()
+    for k in range(400):
+        text = [draw.choice(vocabulary[:40] if draw.random() < 0.5 else vocabulary) for _ in range(100)]
+        for item, leak, every in ((1, wide, 4), (2, frequent, 50)):
+            if k % every == item:
+                text[40:40] = leak
+                want.add((k, item))
+        docs.append((k, " ".join(text)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(wide)), (2, " ".join(frequent))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in latent_leaks.find_leaks(docs, items).collect()} == want
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "an item of five words")], "item_id long, text string")
