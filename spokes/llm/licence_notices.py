@@ -7,12 +7,15 @@ needs at least the probability that separates families from unknown sentences in
 variants held back from training; below it the notice is ``unknown``.  A predicted
 family is confirmed if a template of it shares enough of its word runs.
 
-Only sentences with a word that every notice has are judged.  Null and empty texts have
-none, and repeated rows each report their notices.
+Only sentences with a licence word, the short name of a licence or a telling word pair of a
+template are judged; no other sentence can be confirmed.  Null and empty texts have none, and
+repeated rows each report their notices.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
@@ -37,6 +40,7 @@ NOTICES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Distributed under the GNU GPL, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ],
     "BSD": [
@@ -49,6 +53,7 @@ NOTICES = {
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
+        "Photo: CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "proprietary": ["All rights reserved.", "Copyright by the author, all rights reserved."],
@@ -64,7 +69,30 @@ NOTICES = {
         "The reserved table is by the window on the right.",
     ],
 }
-HINT = r"(?i)licen[cs]e|copyright|rights reserved|permission is|creative commons|redistribution"
+#: Words that say little about a licence; a pair of two of them does not make a sentence worth judging.
+PLAIN = set("a any and are by can in is it may not of or the this to under use with you".split())
+
+
+def template_pairs(notice: str) -> list[tuple[str, str]]:
+    """Neighbouring words of a notice, in lower case."""
+    words = [w.lower() for w in re.sub("[,:]", "", notice).rstrip(".").split()]
+    return list(zip(words, words[1:], strict=False))
+
+
+def hint() -> str:
+    """Pattern of licence words, short names and the telling pairs of all templates."""
+    pairs = {p for family, notices in NOTICES.items() if family != UNKNOWN for n in notices for p in template_pairs(n) if not PLAIN.issuperset(p)}
+    general = r"licen[cs]e|rights reserved|permission is|creative commons|redistribut"
+    names = r"(?-i:MIT|BSD|[AL]?GPL|MPL|EPL|ISC|CC0|SPDX)(?![A-Za-z])|CC[ -]BY|Apache[ -]2"
+    by_first: dict[str, list[str]] = {}
+    for a, b in sorted(pairs):
+        if not re.search(general + "|copyright", f"{a} {b}"):
+            by_first.setdefault(a, []).append(re.escape(b))
+    told = "|".join(rf"{re.escape(a)}[^\p{{L}}\p{{N}}+-]+(?:{'|'.join(b)})" for a, b in by_first.items())
+    return rf"(?i){general}|copyright|(?<![\p{{L}}\p{{N}}])(?:{names}|(?:{told})(?![\p{{L}}\p{{N}}]))"
+
+
+HINT = hint()
 TOKENS = r"[^\p{L}\p{N}.+-]+|[.](?![0-9])"
 FEATURES = 1 << 14
 #: Share of a template's word runs that a sentence must have.
@@ -138,9 +166,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
     best = F.lit(0.0)
     for family, notices in NOTICES.items():
         for notice in notices if family != UNKNOWN else []:
-            words = [w.lower() for w in notice.replace(",", "").rstrip(".").split()]
-            template = F.array(*[F.lit(f"{a} {b}") for a, b in zip(words, words[1:], strict=False)])
-            share = F.size(F.array_intersect(template, F.col("runs"))) / len(set(zip(words, words[1:], strict=False)))
+            pairs = template_pairs(notice)
+            template = F.array(*[F.lit(f"{a} {b}") for a, b in pairs])
+            share = F.size(F.array_intersect(template, F.col("runs"))) / len(set(pairs))
             best = F.greatest(best, F.when(F.col("guess") == family, share).otherwise(0.0))
     confirmed = (F.col("p") >= least) & (F.col("overlap") >= MIN_OVERLAP)
     return (

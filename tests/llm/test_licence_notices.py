@@ -14,6 +14,9 @@ def test_families_and_unknown(spark):
         7: ("Nothing of the kind. " * 5000, []),
         8: ("", []),
         9: (None, []),
+        10: ("Photo: CC BY 4.0", ["CC-BY-4.0"]),
+        11: ("A tool.\nDistributed under the GNU GPL, version 3", ["GPL-3.0"]),
+        12: ("SPDX: MPL-2.0", ["unknown"]),
     }
     docs = spark.createDataFrame([(i, t, "x") for i, (t, _) in texts.items()], "doc_id long, text string, family string")
     got = {i: [] for i in texts}
