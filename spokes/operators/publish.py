@@ -5,13 +5,16 @@ A version becomes visible only when its complete commit file is renamed into
 place, which is atomic and never overwrites; a writer that fails before that leaves the
 previous version current and readable.  Partitioned tables record which
 version folder holds each partition, so a refresh rewrites only the partitions
-it touches and the commit switches all of them at once.
+it touches, the commit switches all of them at once, and a reader that needs a few
+partitions opens no other files.  A commit also keeps the last batch each stream has
+applied, so a batch that is replayed after a failure can be told and left out.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +63,11 @@ class _FileSystem:
         files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), no_options)
 
 
+def _batches(previous: dict | None, batch: tuple[str, int] | None) -> dict[str, int]:
+    """Last batch by stream, with ``batch`` added."""
+    return {**(previous or {}).get("batches", {}), **dict([batch] if batch else [])}
+
+
 def partition_dir(value) -> str:
     """Folder name Spark gives a partition value (dates and plain text)."""
     return f"{PART}={NULL_PARTITION if value is None else value}"
@@ -103,10 +111,28 @@ class VersionedTable:
         meta = {"version": version, "schema": json.loads(schema.json()), "folders": {"adopted": path}}
         return self.commit_version(meta)
 
-    def append(self, df: DataFrame) -> int:
+    def partitions(self) -> list[str | None]:
+        """Partition values of the current version as text, in order, None for NULL."""
+        names = [f.removeprefix(f"{PART}=") for f in (self.commit() or {"folders": {}})["folders"]]
+        return sorted((None if n == NULL_PARTITION else n for n in names), key=lambda n: (n is not None, n))
+
+    def read_partitions(self, keep: Callable[[str | None], bool]) -> DataFrame | None:
+        """The current version's partitions whose value (as text, None for NULL) ``keep`` accepts; other files stay closed."""
+        meta = self.commit()
+        if meta is None:
+            return None
+        kept = {partition_dir(v) for v in self.partitions() if keep(v)}
+        return self.read_meta(meta | {"folders": {k: v for k, v in meta["folders"].items() if k in kept}})
+
+    def has_batch(self, stream: str, batch: int) -> bool:
+        """Whether ``batch`` of ``stream`` (or a later one) is part of the current version."""
+        return batch <= (self.commit() or {}).get("batches", {}).get(stream, -1)
+
+    def append(self, df: DataFrame, batch: tuple[str, int] | None = None) -> int:
         """Add ``df``'s rows as a new version holding every earlier folder plus one new folder.
 
         Nothing is rewritten; readers see either the table before or after the append.
+        ``batch`` names the stream and micro-batch that the rows come from.
         """
         if self.partition_col is not None:
             raise ValueError("append is for unpartitioned tables")
@@ -118,7 +144,7 @@ class VersionedTable:
         folders = dict(previous["folders"]) if previous else {}
         folders[folder] = folder
         schema = previous["schema"] if previous else json.loads(df.schema.json())
-        return self.commit_version({"version": version, "schema": schema, "folders": folders})
+        return self.commit_version({"version": version, "schema": schema, "folders": folders, "batches": _batches(previous, batch)})
 
     def read_meta(self, meta: dict) -> DataFrame:
         """The version described by a commit record."""
@@ -131,9 +157,10 @@ class VersionedTable:
             reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(*paths)
 
-    def publish(self, df: DataFrame, replace: set | None = None, note: dict | None = None) -> int:
-        """Write ``df`` as a new version and commit it at once; see ``write_version``."""
-        return self.commit_version(self.write_version(df, replace, note))
+    def publish(self, df: DataFrame, replace: set | None = None, note: dict | None = None, batch: tuple[str, int] | None = None) -> int:
+        """Write ``df`` as a new version and commit it at once; see ``write_version`` and ``append``."""
+        written = self.write_version(df, replace, note)
+        return self.commit_version(written | {"batches": _batches(self.commit(), batch)})
 
     def write_version(self, df: DataFrame, replace: set | None = None, note: dict | None = None) -> dict:
         """Write ``df`` into a new version folder without making it current.
@@ -155,7 +182,9 @@ class VersionedTable:
             folders = {"": folder}
         else:
             (
+                # Rows of a partition come together first, so it gets few files; Spark splits the large ones.
                 df.withColumn(PART, F.col(self.partition_col).cast("string"))
+                .hint("rebalance", F.col(PART))
                 .sortWithinPartitions(PART)
                 .write.mode("errorifexists")
                 .partitionBy(PART)
