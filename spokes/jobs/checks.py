@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import health, quality
+from spokes.plans import audits, health, quality
 from spokes.plans.lakehouse import HEALTH_NOW, Lakehouse
 from spokes.schemas import CHECK_RESULT_SCHEMA
 
@@ -94,6 +94,17 @@ def check_results_log(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(Lakehouse.open(spark, folder), f"manual-{uuid.uuid4().hex}", HEALTH_NOW)
 
 
+def check_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of failing checks with start, end and length."""
+    return audits.check_incidents(Lakehouse.open(spark, folder).raw("check_results"))
+
+
+def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files that were lost, unrecorded, loaded twice or miscounted."""
+    lake = Lakehouse.open(spark, folder)
+    return audits.ingest_audit(lake.raw("ingest_manifest"), lake.raw("trip_rows"))
+
+
 def latest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the most recent recorded check run."""
     return health.latest_run_summary(Lakehouse.open(spark, folder).raw("check_results"))
@@ -101,7 +112,8 @@ def latest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion lag over the hour before the health time."""
-    return health.trailing_lag_stats(Lakehouse.open(spark, folder).fct_station_status(), HEALTH_NOW)
+    recent = Lakehouse.open(spark, folder).status_since(HEALTH_NOW - health.LAG_SPAN)
+    return health.trailing_lag_stats(recent, HEALTH_NOW)
 
 
 def health_mart(spark: SparkSession, folder: str) -> DataFrame:

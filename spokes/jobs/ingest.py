@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from spokes.functions import hour_start
 from spokes.operators.publish import VersionedTable
+from spokes.plans import dead_letters as letters
 from spokes.plans import ingest
-from spokes.plans.lakehouse import Lakehouse
+from spokes.plans.lakehouse import Lakehouse, run_root, state_root
 from spokes.schemas import BRONZE_TRIP_COLUMNS, BRONZE_TRIP_SCHEMA, MANIFEST_COLUMNS, MANIFEST_SCHEMA, TRIP_COLUMNS
 from spokes.sources import archives as zips
 from spokes.sources import feeds, listing
@@ -85,27 +86,30 @@ def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return zips.zip_members(_lake(spark, folder).raw("trip_archives"))
 
 
-def _typed(lake: Lakehouse, archives: DataFrame | None = None, report_root: str | None = None):
-    text = zips.csv_text_rows(archives if archives is not None else lake.raw("trip_archives"))
-    good, failures = zips.typed_trip_rows(text)
-    if report_root is not None:
-        failures.write.parquet(f"{report_root}/failed_files")
-        for row in lake.spark.read.parquet(f"{report_root}/failed_files").collect():
-            log.warning("archive %s rejected: %s %s", row["source_key"], row["reason"], row["column_name"] or "")
+def _typed(lake: Lakehouse, archives: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the archives that convert, and the others with the reason, which is also logged.
+
+    Each archive is opened and parsed once: its rows are kept as text until all are judged.
+    """
+    path = f"{_run_folder(lake, 'archive_text')}/rows"
+    zips.csv_text_rows(archives if archives is not None else lake.raw("trip_archives")).write.parquet(path)
+    good, failures = zips.typed_trip_rows(lake.spark.read.parquet(path))
+    for row in failures.toLocalIterator():
+        log.warning("archive %s rejected: %s %s", row["source_key"], row["reason"], row["column_name"] or "")
     return good, failures
 
 
 def typed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed trip rows of every archive whose CSV converts; failed files are reported."""
     lake = _lake(spark, folder)
-    good, _ = _typed(lake, report_root=_run_folder(lake, "typed_csv_scan"))
+    good, _ = _typed(lake)
     return good.select("source_key", *TRIP_COLUMNS)
 
 
 def lineage_parquet_sink(spark: SparkSession, folder: str, batch_id: str = LOAD_BATCH_ID) -> DataFrame:
     """Write one staging Parquet output per parsed archive and return its row count."""
     lake = _lake(spark, folder)
-    root = _run_folder(lake, "lineage_parquet_sink")
+    root = run_root(lake, "trips")
     good, failures = _typed(lake)
     staged = ingest.with_lineage(good, batch_id)
     (
@@ -122,7 +126,8 @@ def lineage_parquet_sink(spark: SparkSession, folder: str, batch_id: str = LOAD_
     )
 
 
-def _bronze_table(lake: Lakehouse, root: str) -> VersionedTable:
+def bronze_trips(lake: Lakehouse, root: str) -> VersionedTable:
+    """The bronze trip table under ``root``; it begins with the landed rows."""
     table = VersionedTable(lake.spark, f"{root}/bronze_trips")
     if not table.exists():
         table.adopt(f"{lake.raw_dir.rstrip('/')}/trip_rows.parquet", BRONZE_TRIP_SCHEMA)
@@ -132,7 +137,7 @@ def _bronze_table(lake: Lakehouse, root: str) -> VersionedTable:
 def bronze_append(spark: SparkSession, folder: str, batch_id: str = LOAD_BATCH_ID, now: dt.datetime = LOAD_NOW) -> DataFrame:
     """The bronze trip table after appending every parsed archive's rows."""
     lake = _lake(spark, folder)
-    table = _bronze_table(lake, _run_folder(lake, "bronze_append"))
+    table = bronze_trips(lake, _run_folder(lake, "bronze_append"))
     good, _ = _typed(lake)
     table.append(ingest.with_lineage(good, batch_id, now))
     return table.read().select(*BRONZE_TRIP_COLUMNS)
@@ -168,9 +173,9 @@ def load_month_files(
     )
     records = ingest.downloaded_records(archives, BASE_URL)
     manifest.publish(ingest.upsert_manifest(manifest.read(), records, batch_id, now))
-    good, _ = _typed(lake, archives, report_root=f"{root}/load-{batch_id}-{uuid.uuid4().hex[:6]}")
+    good, _ = _typed(lake, archives)
     rows = ingest.with_lineage(good, batch_id, now)
-    bronze = _bronze_table(lake, root)
+    bronze = bronze_trips(lake, root)
     version = bronze.append(rows)
     appended = spark.read.schema(BRONZE_TRIP_SCHEMA).parquet(f"{bronze.root}/v-{version:08d}")
     counts = appended.groupBy(F.col("_source_file").alias("source_key")).agg(F.count(F.lit(1)).alias("loaded_rows"))
@@ -181,13 +186,13 @@ def load_month_files(
 def ingest_trip_month_files(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the second group's months from the listing, the manifest and the landed archives."""
     lake = _lake(spark, folder)
-    return load_month_files(lake, _run_folder(lake, "ingest_trip_month_files"))
+    return load_month_files(lake, run_root(lake, "trips"))
 
 
 def replay_archives(lake: Lakehouse, root: str, batch_id: str = LOAD_BATCH_ID, now: dt.datetime = LOAD_NOW) -> DataFrame:
     """Replace the bronze rows of every readable archive with a fresh parse; return those rows."""
-    bronze = _bronze_table(lake, root)
-    good, _ = _typed(lake, report_root=f"{root}/replay-{uuid.uuid4().hex[:6]}")
+    bronze = bronze_trips(lake, root)
+    good, _ = _typed(lake)
     rows = ingest.with_lineage(good, batch_id, now)
     replay_root = f"{root}/replayed-{uuid.uuid4().hex[:6]}"
     rows.write.parquet(replay_root)
@@ -201,7 +206,7 @@ def replay_archives(lake: Lakehouse, root: str, batch_id: str = LOAD_BATCH_ID, n
 def replay_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze rows from every landed archive, replacing their earlier rows."""
     lake = _lake(spark, folder)
-    return replay_archives(lake, _run_folder(lake, "replay_landed_archives"))
+    return replay_archives(lake, run_root(lake, "trips"))
 
 
 def feed_explode(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,43 +220,28 @@ def message_validate(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("message_id", "delivery_attempt", "valid", "reason")
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """Rejected deliveries with their raw payload and reason."""
-    checked = feeds.validate_messages(messages)
-    return checked.filter(~F.col("valid")).select("message_id", "publish_time", "delivery_attempt", "data", "reason")
-
-
-def peek_dead_letters(letters: DataFrame, drained_ids: DataFrame | None, n: int = DEAD_LETTER_PEEK) -> DataFrame:
-    """The oldest ``n`` undrained dead letters and the total waiting; nothing is consumed."""
-    if drained_ids is not None:
-        letters = letters.join(drained_ids.select("message_id").distinct(), "message_id", "left_anti")
-    waiting = letters.agg(F.count(F.lit(1)).alias("waiting")).withColumn("_one", F.lit(0))
-    oldest = letters.orderBy("publish_time", "message_id", "delivery_attempt", "data").limit(n)
-    return (
-        oldest.withColumn("_one", F.lit(0))
-        .join(F.broadcast(waiting), "_one")
-        .select("message_id", "publish_time", "delivery_attempt", "data", "reason", "waiting")
-    )
+def _letters(lake: Lakehouse, queue: str) -> tuple[DataFrame, VersionedTable]:
+    """Dead letters of the landed messages, and what has been drained from one queue of them."""
+    return letters.dead_letters(lake.raw("status_messages")), VersionedTable(lake.spark, f"{state_root(lake, 'dead_letters')}/{queue}")
 
 
-def drain_dead_letters(spark: SparkSession, peeked: DataFrame, drained_path: str) -> None:
-    """Record the peeked ids as consumed, so later peeks skip them."""
-    peeked.select("message_id").distinct().write.mode("append").parquet(drained_path)
+def dead_letter_inspect(spark: SparkSession, folder: str, n: int = DEAD_LETTER_PEEK) -> DataFrame:
+    """Peek at the oldest dead letters that wait, and raise an alert when there are any."""
+    peeked = letters.peek(letters.waiting_letters(*_letters(_lake(spark, folder), "status")), n)
+    first = peeked.select("waiting").limit(1).collect()
+    if first:
+        log.warning("dead-letter alert: %d status messages waiting", first[0]["waiting"])
+    return peeked
 
 
-def dead_letter_inspect(spark: SparkSession, folder: str) -> DataFrame:
-    """Peek at the oldest dead letters and raise an alert when any are waiting."""
-    lake = _lake(spark, folder)
-    peek = peek_dead_letters(dead_letters(lake.raw("status_messages")), None)
-    first = peek.select("waiting").limit(1).collect()
-    if first and first[0]["waiting"] > 0:
-        log.warning("dead-letter alert: %d status messages waiting", first[0]["waiting"])
-    return peek
+def dead_letter_drain(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain every waiting dead letter into the archive of an incident; return the archive."""
+    return letters.drain(*_letters(_lake(spark, folder), "incident"))
 
 
 def invalid_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected deliveries per publishing hour and reason."""
-    letters = dead_letters(_lake(spark, folder).raw("status_messages"))
-    return letters.groupBy(hour_start("publish_time").alias("hour_start"), "reason").agg(
+    rejected = letters.dead_letters(_lake(spark, folder).raw("status_messages"))
+    return rejected.groupBy(hour_start("publish_time").alias("hour_start"), "reason").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("message_id").alias("messages")
     )

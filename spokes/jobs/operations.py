@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.jobs.ingest import load_month_files
-from spokes.operators.publish import Release
+from spokes.jobs.ingest import bronze_trips, load_month_files
+from spokes.operators.publish import Release, VersionedTable
 from spokes.plans import availability, dimensions, facts, forecast, health, quality, staging
-from spokes.plans.lakehouse import HEALTH_NOW, Lakehouse
-from spokes.schemas import BRONZE_TRIP_COLUMNS
+from spokes.plans.lakehouse import HEALTH_NOW, Lakehouse, run_root
 
 
 def monthly_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,12 +19,11 @@ def monthly_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per step with its outcome.
     """
     lake = Lakehouse.open(spark, folder)
-    root = lake.path(f"runs/monthly_trip_refresh-{uuid.uuid4().hex[:12]}")
+    root = run_root(lake, "trips")
     appended = load_month_files(lake, root)
-    bronze = lake.raw("trip_rows").select(*BRONZE_TRIP_COLUMNS).unionByName(appended.select(*BRONZE_TRIP_COLUMNS))
-    trips = staging.stage_trips(bronze)
-    trips.write.parquet(f"{root}/stage_trips")
-    trips = lake.spark.read.parquet(f"{root}/stage_trips")
+    silver = VersionedTable(lake.spark, f"{root}/stage_trips")
+    silver.publish(staging.stage_trips(bronze_trips(lake, root).read()))
+    trips = silver.read()
     gate = quality.silver_gate({"stage_trips": trips, "stage_station_status": lake.stage_station_status()}).collect()[0]
     steps = [("archive_rows_appended", float(appended.count()), None), ("silver_failed_checks", float(gate["failed"]), gate["gate"])]
     if gate["gate"] == "open":

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators.publish import VersionedTable
-from spokes.plans import availability, reconcile, reports
+from spokes.plans import availability, reconcile, reports, station_moments
 from spokes.plans.lakehouse import HEALTH_NOW, Lakehouse
 
 
@@ -167,3 +167,15 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered and redundant status rows per ingestion day."""
     lake = _lake(spark, folder)
     return reconcile.duplicate_delivery_report(lake.raw("status_rows"), lake.stage_station_status())
+
+
+def station_dock_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly departures per dock and day of each station."""
+    lake = _lake(spark, folder)
+    return station_moments.station_dock_turnover(lake.stage_trips(), lake.dim_station())
+
+
+def trip_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes at the start and free docks at the end of every trip."""
+    lake = _lake(spark, folder)
+    return station_moments.trip_availability(lake.stage_trips(), lake.stage_station_status(), lake.dim_station())

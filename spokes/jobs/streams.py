@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spokes.jobs.ingest import peek_dead_letters
-from spokes.plans import facts, health, staging
-from spokes.plans.lakehouse import Lakehouse
-from spokes.schemas import STATUS_FIELDS
+from spokes.operators.publish import VersionedTable
+from spokes.plans import dead_letters, health
+from spokes.plans.facts import FCT_STATUS_COLUMNS
+from spokes.plans.lakehouse import Lakehouse, run_root, state_root
+from spokes.schemas import BRONZE_STATUS_SCHEMA
+from spokes.sources.tables import table_path
 from spokes.streaming import runner
+from spokes.streaming.status_fact import apply_readings
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +26,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
-def _run_root(lake: Lakehouse, name: str) -> str:
-    return lake.path(f"runs/{name}-{uuid.uuid4().hex[:12]}")
-
-
 def run_poll_publish(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Drain the stored feed polls through the change filter; return the published messages."""
     docs = runner.table_stream(spark, f"{folder}/feed_docs.parquet", runner.FEED_DOC_SCHEMA)
@@ -45,57 +42,70 @@ def status_poll_publish(spark: SparkSession, folder: str) -> DataFrame:
     State and output stay in one place, so another run publishes only what new polls change.
     """
     lake = Lakehouse.open(spark, folder)
-    return run_poll_publish(lake.spark, folder, lake.path("status_poll_publish"))
+    return run_poll_publish(lake.spark, folder, state_root(lake, "status_poll_publish"))
 
 
-def run_consume(spark: SparkSession, source: str, root: str) -> tuple[DataFrame, DataFrame]:
-    messages = runner.table_stream(spark, source, runner.MESSAGE_SCHEMA)
-    query = runner.consume_messages(messages, root, f"{root}/_checkpoint_consume")
-    query.awaitTermination()
-    return runner.read_consumed(spark, root)
+def bronze_status(lake: Lakehouse, root: str) -> VersionedTable:
+    """The bronze status table under ``root``: the landed rows, and what the consumer has added."""
+    table = VersionedTable(lake.spark, f"{root}/bronze")
+    if not table.exists():
+        table.adopt(table_path(lake.raw_dir, "status_rows"), BRONZE_STATUS_SCHEMA)
+    return table
+
+
+def run_consume(lake: Lakehouse, messages: DataFrame, root: str, fact: VersionedTable | None = None) -> tuple[DataFrame, DataFrame]:
+    """Consume all new messages into bronze status and, if given, the status fact; return valid readings and dead letters.
+
+    Both tables record the number of the micro-batch with its rows, so a batch that is replayed is added once.
+    """
+    bronze = bronze_status(lake, root)
+
+    def add(folder: str, epoch: int) -> None:
+        if not bronze.has_batch("messages", epoch):
+            bronze.add_folder(folder, BRONZE_STATUS_SCHEMA, ("messages", epoch))
+        if fact is not None:
+            readings = lake.spark.read.schema(BRONZE_STATUS_SCHEMA).parquet(folder)
+            days = apply_readings(fact, readings, lake.dim_station(), lake.rows("dim_station"), ("messages", epoch))
+            log.info("micro-batch %d: status fact rewritten on %d dates", epoch, len(days))
+
+    runner.consume_messages(messages, root, f"{root}/_checkpoint_consume", then=add).awaitTermination()
+    return runner.read_consumed(lake.spark, root)
 
 
 def status_consume(spark: SparkSession, folder: str) -> DataFrame:
     """Valid status readings appended to bronze by the message consumer; another run consumes only new messages."""
     lake = Lakehouse.open(spark, folder)
-    valid, _ = run_consume(lake.spark, f"{folder}/status_messages.parquet", lake.path("status_consume"))
-    return valid
+    messages = runner.table_stream(lake.spark, table_path(folder, "status_messages"), runner.MESSAGE_SCHEMA)
+    return run_consume(lake, messages, state_root(lake, "status_consume"))[0]
 
 
 def status_refresh_cycle(spark: SparkSession, folder: str, now: dt.datetime = CYCLE_NOW) -> DataFrame:
-    """One refresh cycle: publish feed changes, consume them, rebuild the status fact, raise alerts.
+    """One refresh cycle: publish feed changes, consume them into bronze and the status fact, raise alerts.
 
-    Published changes become queue messages; consumed readings join the bronze
-    status history; the fact is rebuilt from staged status with its current
-    station keys.  Returns one row per measure of the cycle.
+    The fact starts as the one built from the landed readings; each micro-batch then changes only the stations it
+    has readings of.  Returns one row per measure of the cycle.
     """
     lake = Lakehouse.open(spark, folder)
-    root = _run_root(lake, "status_refresh_cycle")
+    root = run_root(lake, "status_cycle")
+    fact = VersionedTable(lake.spark, f"{root}/fct_station_status", "date_key")
+    if not fact.exists():
+        fact.publish(lake.fct_station_status().select(*FCT_STATUS_COLUMNS))
     published = run_poll_publish(lake.spark, folder, root)
-    as_messages = published.select(
-        F.concat_ws("-", F.col("doc_id").cast("string"), "station_id", F.col("last_reported").cast("string")).alias("message_id"),
-        F.lit(now).cast("timestamp_ntz").alias("publish_time"),
-        F.lit(1).alias("delivery_attempt"),
-        F.col("payload").alias("data"),
-    )
-    as_messages.write.parquet(f"{root}/topic")
-    valid, dead = run_consume(lake.spark, f"{root}/topic", f"{root}/consumed")
-    bronze = lake.raw("status_rows").unionByName(valid.drop("message_id").select(*STATUS_FIELDS, "_ingested_at", "_batch_id"))
-    fact = facts.fct_station_status(staging.stage_station_status(bronze), lake.dim_station(), lake.rows("dim_station"))
-    fact.write.partitionBy("date_key").parquet(f"{root}/fct_station_status")
-    fresh = health.source_freshness(bronze, now).collect()[0]
-    waiting = peek_dead_letters(dead.drop("_batch_id"), None).select("waiting").limit(1).collect()
-    waiting_n = waiting[0]["waiting"] if waiting else 0
-    if waiting_n:
-        log.warning("dead-letter alert: %d messages waiting", waiting_n)
+    if published.isEmpty():
+        valid = dead = None
+    else:
+        valid, dead = run_consume(lake, runner.published_messages(lake.spark, root), root, fact)
+    fresh = health.source_freshness(bronze_status(lake, root).read(), now).collect()[0]
+    waiting = 0 if dead is None else dead_letters.waiting_letters(dead, VersionedTable(lake.spark, f"{root}/drained")).count()
+    if waiting:
+        log.warning("dead-letter alert: %d messages waiting", waiting)
     if fresh["status"] != "pass":
         log.warning("freshness %s: newest status row %.1f minutes old", fresh["status"], fresh["age_minutes"] or -1)
-    fact_rows = lake.spark.read.parquet(f"{root}/fct_station_status").count()
     rows = [
         ("published_messages", float(published.count()), None),
-        ("consumed_readings", float(valid.count()), None),
-        ("dead_letters", float(waiting_n), "alert" if waiting_n else "ok"),
-        ("fact_rows", float(fact_rows), None),
+        ("consumed_readings", float(valid.count() if valid is not None else 0), None),
+        ("dead_letters", float(waiting), "alert" if waiting else "ok"),
+        ("fact_rows", float(fact.read().count()), None),
         ("freshness_minutes", fresh["age_minutes"], fresh["status"]),
     ]
     return lake.spark.createDataFrame(rows, "measure string, value double, status string")

@@ -103,7 +103,7 @@ class VersionedTable:
         return self.read_meta(meta)
 
     def _resolve(self, folder: str) -> str:
-        return folder if "://" in folder or folder.startswith("/") else f"{self.root}/{folder}"
+        return folder if ":/" in folder or folder.startswith("/") else f"{self.root}/{folder}"
 
     def adopt(self, path: str, schema: T.StructType) -> int:
         """Start the table from existing files at ``path`` without copying them."""
@@ -128,6 +128,12 @@ class VersionedTable:
         """Whether ``batch`` of ``stream`` (or a later one) is part of the current version."""
         return batch <= (self.commit() or {}).get("batches", {}).get(stream, -1)
 
+    def start_from(self, other: VersionedTable) -> int:
+        """Start the table with the current files of ``other``, which later changes here leave alone."""
+        meta = other.commit()
+        folders = {k: other._resolve(folder) for k, folder in meta["folders"].items()}
+        return self.commit_version(meta | {"version": max([0, *self.versions()]) + 1, "folders": folders})
+
     def append(self, df: DataFrame, batch: tuple[str, int] | None = None) -> int:
         """Add ``df``'s rows as a new version holding every earlier folder plus one new folder.
 
@@ -136,15 +142,19 @@ class VersionedTable:
         """
         if self.partition_col is not None:
             raise ValueError("append is for unpartitioned tables")
-        previous = self.commit()
         written_before = [int(n[2:]) for n in self._fs.list_names("") if n.startswith("v-")]
         version = max([0, *self.versions(), *written_before]) + 1
         folder = f"v-{version:08d}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        folders = dict(previous["folders"]) if previous else {}
-        folders[folder] = folder
-        schema = previous["schema"] if previous else json.loads(df.schema.json())
-        return self.commit_version({"version": version, "schema": schema, "folders": folders, "batches": _batches(previous, batch)})
+        return self.add_folder(folder, df.schema, batch, version)
+
+    def add_folder(self, folder: str, schema: T.StructType, batch: tuple[str, int] | None = None, version: int | None = None) -> int:
+        """Make Parquet files that lie in ``folder`` part of the table; a table that exists keeps its own schema."""
+        previous = self.commit()
+        version = version or max([0, *self.versions()]) + 1
+        folders = {**(previous["folders"] if previous else {}), folder: folder}
+        kept = previous["schema"] if previous else json.loads(schema.json())
+        return self.commit_version({"version": version, "schema": kept, "folders": folders, "batches": _batches(previous, batch)})
 
     def read_meta(self, meta: dict) -> DataFrame:
         """The version described by a commit record."""

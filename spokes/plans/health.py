@@ -29,6 +29,8 @@ HEALTH_COLUMNS = [
     "station_observations_total",
 ]
 
+#: How far back the ingestion lag is measured.
+LAG_SPAN = dt.timedelta(hours=1)
 SLO_P95_MINUTES = 5.0
 FRESHNESS_WARN_MINUTES = 15.0
 FRESHNESS_ERROR_MINUTES = 60.0
@@ -66,7 +68,7 @@ def trailing_lag_stats(fct_status: DataFrame, now: dt.datetime) -> DataFrame:
 
     There is no upper bound, so rows observed after ``now`` count too.
     """
-    recent = fct_status.filter(F.col("observed_at_utc") >= _ts(now) - F.expr("INTERVAL 1 HOUR"))
+    recent = fct_status.filter(F.col("observed_at_utc") >= _ts(now - LAG_SPAN))
     lag = F.col("ingestion_lag_minutes")
     return recent.agg(
         F.percentile(lag, 0.95).alias("p95_ingestion_lag_minutes"),
@@ -79,14 +81,18 @@ def _one_row(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(0))
 
 
-def health_mart(results: DataFrame, fct_trip: DataFrame, fct_status: DataFrame, now: dt.datetime) -> DataFrame:
+def health_mart(
+    results: DataFrame, fct_trip: DataFrame, fct_status: DataFrame, now: dt.datetime, recent_status: DataFrame | None = None
+) -> DataFrame:
     """The one-row health mart.
 
+    ``recent_status`` may hold the last dates of ``fct_status``, to measure the lag without reading the rest.
+
     Every part is a global aggregate of exactly one row, so the parts are
     joined on a constant key with broadcasts of proven size 1.
     """
     summary = _one_row(latest_run_summary(results))
-    lag = _one_row(trailing_lag_stats(fct_status, now))
+    lag = _one_row(trailing_lag_stats(fct_status if recent_status is None else recent_status, now))
     trips = _one_row(fct_trip.agg(F.count(F.lit(1)).alias("trips_total")))
     obs = _one_row(fct_status.agg(F.count(F.lit(1)).alias("station_observations_total")))
     mart = summary.join(F.broadcast(lag), "_one").join(F.broadcast(trips), "_one").join(F.broadcast(obs), "_one")

@@ -21,17 +21,21 @@ def _dates(df: DataFrame, column: str) -> set:
     return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def merge_trip_fact(target: VersionedTable, staged: DataFrame, dim_station: DataFrame, station_rows: int | None) -> int:
+def merge_trip_fact(
+    target: VersionedTable, staged: DataFrame, dim_station: DataFrame, station_rows: int | None, batch: tuple[str, int] | None = None
+) -> int:
     """Merge trips starting strictly after the target's latest start, keyed by ride_id.
 
     An empty or missing target is a first run and loads everything.  Replaced
     rides leave their old date partition, which is rewritten too.  Late
-    corrections starting at or before the mark are not applied.
+    corrections starting at or before the mark are not applied.  The mark is in the
+    newest partition; of the others, only ride ids are read unless they change.
     """
     current = target.read()
     if current is None:
-        return target.publish(facts.fct_trip(staged, dim_station, station_rows))
-    mark = current.agg(F.max("started_at_utc").alias("m")).collect()[0]["m"]
+        return target.publish(facts.fct_trip(staged, dim_station, station_rows), batch=batch)
+    newest = target.partitions()[-1:]
+    mark = target.read_partitions(newest.__contains__).agg(F.max("started_at_utc").alias("m")).collect()[0]["m"]
     delta_trips = staged if mark is None else staged.filter(F.col("started_at_utc") > F.lit(mark))
     delta = facts.fct_trip(delta_trips, dim_station, station_rows).persist()
     rides = delta.select("ride_id").distinct()
@@ -39,13 +43,10 @@ def merge_trip_fact(target: VersionedTable, staged: DataFrame, dim_station: Data
     affected = _dates(delta, "trip_date") | _dates(replaced, "trip_date")
     if not affected:
         delta.unpersist()
-        return target.versions()[-1]
-    in_affected = current.filter(
-        F.col("trip_date").isin(*[d for d in affected if d is not None])
-        | (F.col("trip_date").isNull() if None in affected else F.lit(False))
-    )
-    kept = in_affected.join(rides, "ride_id", "left_anti")
-    version = target.publish(kept.unionByName(delta).select(*FCT_TRIP_COLUMNS), replace=affected)
+        return target.versions()[-1] if batch is None else target.publish(delta, replace=set(), batch=batch)
+    days = {d and str(d) for d in affected}
+    kept = target.read_partitions(days.__contains__).join(rides, "ride_id", "left_anti")
+    version = target.publish(kept.unionByName(delta).select(*FCT_TRIP_COLUMNS), replace=affected, batch=batch)
     delta.unpersist()
     return version
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,28 @@ from pyspark.sql import functions as F
 
 from spokes.operators.publish import VersionedTable
 from spokes.plans import availability, dimensions, facts, health, staging, stations
-from spokes.session import prepare, store_root
+from spokes.session import prepare, state_dir, store_root
 from spokes.sources.tables import read_table
 
 
 HEALTH_NOW = dt.datetime(2025, 3, 31, 4, 0, 0)
 
 
+#: Date column by which each fact is partitioned.
+FACT_DATES = {"fct_trip": "trip_date", "fct_station_status": "obs_date"}
+
+
+def state_root(lake: Lakehouse, name: str) -> str:
+    """Folder of a job's state: in the lasting state folder if the session names one, else kept for this application."""
+    kept = state_dir(lake.spark)
+    return f"{kept}/{name}" if kept else lake.path(f"state/{name}")
+
+
+def run_root(lake: Lakehouse, name: str) -> str:
+    """Like ``state_root``, but without a lasting state folder each run begins afresh."""
+    return state_root(lake, name) if state_dir(lake.spark) else lake.path(f"runs/{name}-{uuid.uuid4().hex[:12]}")
+
+
 class Lakehouse:
     """Silver and gold tables derived from the raw tables in ``raw_dir``."""
 
@@ -61,6 +77,16 @@ class Lakehouse:
             self._tables[name] = table.read()
         return self._tables[name]
 
+    def fact_table(self, name: str) -> VersionedTable:
+        """A fact with its partitions by date, for readers that need a few of them."""
+        getattr(self, name)()
+        return VersionedTable(self.spark, self.path(name), FACT_DATES[name])
+
+    def status_since(self, start: dt.datetime) -> DataFrame:
+        """Rows of the status fact from the day of ``start`` on; earlier files stay closed."""
+        table = self.fact_table("fct_station_status")
+        return table.read_partitions(lambda d: d is not None and d >= str(start.date())).drop("obs_date")
+
     def materialized(self, name: str, build: Callable[[], DataFrame], partition_col: str | None = None) -> DataFrame:
         """A table written once per application by ``build`` and read back by every later caller."""
         return self._table(name, build, partition_col)
@@ -92,7 +118,7 @@ class Lakehouse:
         return self._table(
             "fct_trip",
             lambda: facts.fct_trip(self.stage_trips(), self.dim_station(), self.rows("dim_station")),
-            partition_col="trip_date",
+            partition_col=FACT_DATES["fct_trip"],
         )
 
     def fct_station_status(self) -> DataFrame:
@@ -101,13 +127,14 @@ class Lakehouse:
             lambda: facts.fct_station_status(
                 self.stage_station_status(), self.dim_station(), self.rows("dim_station")
             ).withColumn("obs_date", F.to_date("observed_at_utc")),
-            partition_col="obs_date",
+            partition_col=FACT_DATES["fct_station_status"],
         ).drop("obs_date")
 
     def health_mart(self, now: dt.datetime = HEALTH_NOW) -> DataFrame:
         """The one-row health mart as of ``now``, replaced atomically as a new version."""
         table = VersionedTable(self.spark, self.path("health_mart"))
-        table.publish(health.health_mart(self.raw("check_results"), self.fct_trip(), self.fct_station_status(), now))
+        recent = self.status_since(now - health.LAG_SPAN)
+        table.publish(health.health_mart(self.raw("check_results"), self.fct_trip(), self.fct_station_status(), now, recent))
         return table.read()
 
     def dim_time(self) -> DataFrame:

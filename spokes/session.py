@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 STORE_SUBDIR = "spokes"
+#: Names the folder of what must outlive an application: manifest, bronze tables, stream checkpoints, drained letters.
+STATE_SETTING = "spark.spokes.state.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -17,6 +19,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     ship_python_helpers()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # As most JSON readers do, take the last of repeated keys.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -61,6 +65,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def state_dir(spark: SparkSession) -> str | None:
+    """The folder of lasting state, or None if the session names none."""
+    configured = spark.conf.get(STATE_SETTING, None)
+    return configured.rstrip("/") if configured else None
+
+
 def store_root(spark: SparkSession) -> str:
     """Folder for tables this library materialises during the application."""
     return checkpoint_root(spark).rstrip("/") + "/" + STORE_SUBDIR

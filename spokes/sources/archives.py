@@ -10,7 +10,6 @@ spread one per task, so many archives parse in parallel.
 from __future__ import annotations
 
 import csv
-import io
 import zipfile
 
 import pyarrow as pa
@@ -38,9 +37,9 @@ def csv_candidates(names: list[str]) -> list[str]:
     return [n for n in names if n.endswith(CSV_SUFFIX) and not n.startswith(MACOS_METADATA)]
 
 
-def _inspect(key: str, content: bytes) -> dict:
+def _inspect(key: str, content: pa.BinaryScalar) -> dict:
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
     except (zipfile.BadZipFile, ValueError):
         return {"source_key": key, "candidates": None, "csv_member": None, "csv_bytes": None, "status": "bad_zip"}
     found = csv_candidates(zf.namelist())
@@ -52,9 +51,8 @@ def _inspect(key: str, content: bytes) -> dict:
 
 def _members(batches):
     for batch in batches:
-        keys = batch.column("source_key").to_pylist()
-        contents = batch.column("content").to_pylist()
-        yield pa.RecordBatch.from_pylist([_inspect(k, c) for k, c in zip(keys, contents)], schema=_MEMBER_ARROW)
+        rows = [_inspect(k.as_py(), c) for k, c in zip(batch.column("source_key"), batch.column("content"))]
+        yield pa.RecordBatch.from_pylist(rows, schema=_MEMBER_ARROW)
 
 
 _MEMBER_ARROW = pa.schema(
@@ -77,10 +75,10 @@ def _problem(key: str, missing: str | None, error: str | None) -> pa.RecordBatch
     return pa.RecordBatch.from_pylist([row], schema=_TEXT_ARROW)
 
 
-def _read_member(key: str, content: bytes):
+def _read_member(key: str, content: pa.BinaryScalar):
     """Yield text batches of one archive's single CSV member, or one problem row."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
     except (zipfile.BadZipFile, ValueError):
         yield _problem(key, None, "bad_zip")
         return
@@ -90,11 +88,14 @@ def _read_member(key: str, content: bytes):
         return
     with zf.open(found[0]) as raw:
         header_line = raw.readline().decode("utf-8-sig")
+        empty = not raw.read(1)
     header = next(csv.reader([header_line]), [])
     missing = [c for c in TRIP_COLUMNS if c not in header]
     if missing:
         yield _problem(key, ",".join(missing), "missing_columns")
         return
+    if empty:
+        return
     types = {name: pa.string() for name in header}
     options = pacsv.ConvertOptions(
         column_types=types, strings_can_be_null=False, quoted_strings_can_be_null=False, include_columns=TRIP_COLUMNS
@@ -118,10 +119,8 @@ def _read_member(key: str, content: bytes):
 
 def _text_rows(batches):
     for batch in batches:
-        keys = batch.column("source_key").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for k, c in zip(keys, contents):
-            yield from _read_member(k, c)
+        for key, content in zip(batch.column("source_key"), batch.column("content")):
+            yield from _read_member(key.as_py(), content)
 
 
 def csv_text_rows(archives: DataFrame) -> DataFrame:

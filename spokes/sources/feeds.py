@@ -28,6 +28,25 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def whole_json(c: str) -> Column:
+    """The JSON value that a text consists of, as a variant; NULL if it isn't one value and nothing else.
+
+    Spark's parser ignores what follows a value, so the text is read as the first element of an array that
+    ends with the text's digest.
+    """
+    ends = F.md5(c)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(c), F.lit(',"'), ends, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == ends, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def with_json(df: DataFrame, c: str) -> DataFrame:
+    """``df`` with the JSON value of text ``c`` as ``_v``.
+
+    The explode of one element keeps the optimizer from writing the parser into every later use of the value.
+    """
+    return df.select("*", F.explode(F.array(whole_json(c))).alias("_v"))
+
+
 def strict_integer(v: Column, name: str) -> Column:
     """A field's value if it is a JSON integer (within int range for flag fields), else NULL."""
     f = _field(v, name)
@@ -48,8 +67,7 @@ def feed_stations(docs: DataFrame) -> DataFrame:
     A value that is absent, null or of the wrong JSON type is NULL; unknown
     keys are ignored; an entry listed twice gives two rows.
     """
-    doc = F.try_parse_json("body")
-    parsed = docs.select("doc_id", "fetched_at", doc.alias("_v"))
+    parsed = with_json(docs, "body")
     entries = parsed.select(
         "doc_id",
         "fetched_at",
@@ -97,7 +115,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     station_id and last_reported (either may be null) and every present,
     non-null field converts to its type.  Verdicts depend only on ``data``.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json("data"))
+    parsed = with_json(messages, "data")
     # Each field's variant and JSON type are projected once, then converted.
     fields = parsed.select(
         "*",
@@ -123,9 +141,6 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("_f_last_reported").isNull(), "missing_last_reported")
         .when(any_bad, "bad_value")
     )
-    return converted.select(
-        *messages.columns,
-        *STATUS_FIELDS,
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-    )
+    # Exploded like the JSON value, so that a filter by verdict doesn't repeat all of the above.
+    judged = converted.select(*messages.columns, *STATUS_FIELDS, F.explode(F.array(reason)).alias("reason"))
+    return judged.select(*messages.columns, *STATUS_FIELDS, F.col("reason").isNull().alias("valid"), "reason")

@@ -9,12 +9,13 @@ batch (and any state) as done.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.sources import feeds
-from spokes.streaming.change_filter import OUTPUT_COLUMNS, changed_entries, poll_entries
+from spokes.streaming.change_filter import OUTPUT_COLUMNS, PUBLISHED_SCHEMA, changed_entries, poll_entries
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +56,26 @@ def publish_changes(docs: DataFrame, out: str, checkpoint: str, available_now: b
 
 
 def read_published(spark: SparkSession, out: str) -> DataFrame:
-    schema = "doc_id bigint, fetched_at timestamp_ntz, entry_index int, station_id string, last_reported bigint, payload string"
-    return spark.read.schema(schema).parquet(f"{out}/messages").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/messages").select(*OUTPUT_COLUMNS)
 
 
-def consume_messages(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str = "2 minutes"):
+def published_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The messages of ``publish_changes`` as a stream for ``consume_messages``, published when their poll was fetched."""
+    rows = spark.readStream.schema(PUBLISHED_SCHEMA).parquet(f"{out}/messages")
+    message_id = F.concat_ws("-", F.col("doc_id").cast("string"), F.col("entry_index").cast("string"), "station_id")
+    return rows.select(message_id.alias("message_id"), F.col("fetched_at").alias("publish_time"), F.lit(1).alias("delivery_attempt"), F.col("payload").alias("data"))
+
+
+def consume_messages(
+    messages: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str = "2 minutes",
+    then: Callable[[str, int], None] | None = None,
+):
     """Validate a stream of queue messages: valid readings to bronze, failures to dead letters.
 
     Both outputs of a micro-batch carry ``_batch_id`` = the micro-batch id, and
-    valid plus dead-letter rows equal the batch's input rows.
+    valid plus dead-letter rows equal the batch's input rows.  ``then`` gets the folder
+    of the valid readings and the number of each micro-batch before it counts as done;
+    after a failure it may get the same batch again.
     """
     checked = feeds.validate_messages(messages)
 
@@ -83,6 +95,8 @@ def consume_messages(messages: DataFrame, out: str, checkpoint: str, available_n
         _write_batch(dead, f"{out}/dead_letters", epoch)
         log.info("micro-batch %d: %d readings appended", epoch, batch.filter("valid").count())
         batch.unpersist()
+        if then is not None:
+            then(f"{out}/bronze_status/epoch={epoch:010d}", epoch)
 
     writer = checked.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -132,3 +132,32 @@ def test_message_verdicts(spark):
     ]
     ok = out["3"]
     assert ok["last_reported"] == 7 and ok["is_renting"] == 1 and ok["num_bikes_available"] == 13
+
+
+def test_only_whole_json_counts(spark):
+    # Payloads made up for the test.
+    good = '{"station_id": "pier", "last_reported": 7}'
+    payloads = {
+        good: None, f" {good}\n": None, '{"station_id": "x", "last_reported": 1, "last_reported": 2}': None, f"{good} x": "not_json",
+        f"{good},{good}": "not_json", f"{good}]": "not_json", "": "not_json", "null": "not_object", "1": "not_object", '["a"]': "not_object",
+        '{"station_id": null, "last_reported": null}': None, '{"station_id": "x"}': "missing_last_reported", "{": "not_json", '"]': "not_json",
+    }
+    rows = spark.createDataFrame([(p,) for p in payloads], "data string")
+    got = {r["data"]: (r["reason"], r["last_reported"]) for r in feeds.validate_messages(rows).collect()}
+    assert {p: r[0] for p, r in got.items()} == payloads
+    assert got['{"station_id": "x", "last_reported": 1, "last_reported": 2}'][1] == 2
+    docs = spark.createDataFrame([(1, None, '{"data": {"stations": [{"station_id": "a"}]}}'), (2, None, '{"data": {"stations": [{"station_id": "b"}]}} x')], "doc_id long, fetched_at timestamp_ntz, body string")
+    assert [r["station_id"] for r in feeds.feed_stations(docs).collect()] == ["a"]
+
+
+def test_archive_with_only_a_header_has_no_rows(spark):
+    from spokes.schemas import TRIP_COLUMNS
+
+    rows = []
+    for key, text in (("bare.zip", ",".join(TRIP_COLUMNS)), ("line.zip", ",".join(TRIP_COLUMNS) + "\n")):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as z:
+            z.writestr("trips.csv", text)
+        rows.append((key, bytearray(packed.getvalue())))
+    good, failures = archives.typed_trip_rows(archives.csv_text_rows(spark.createDataFrame(rows, "source_key string, content binary")))
+    assert good.count() == 0 and failures.count() == 0
