@@ -7,7 +7,7 @@ vary.  Passages whose cosine with an item reaches ``MIN_COSINE`` in that space a
 candidates, also when words were changed, added or left out.  A candidate is a leak if
 the longest common subsequence of words covers ``SURE_SHARE`` of the item, or
 ``MIN_SHARE`` and at least half of the item's most telling words, its answer, are in
-that stretch.
+that stretch, which is at most ``SPREAD`` times as long as the item.
 
 The benchmark is a stated query set: it is taken in blocks of ``ITEMS`` items, each
 compared with all documents.  Null and empty texts have no passages and no leaks, and
@@ -35,6 +35,9 @@ MIN_COSINE = 0.35
 MIN_SHARE = 0.6
 SURE_SHARE = 0.8
 ANSWER_WORDS = 6
+#: A leaked item may be so many times as long as the item itself.
+SPREAD = 2
+SHORT = 6
 LEAKS = "doc_id long, item_id long, share double, first_word long, last_word long"
 
 
@@ -117,9 +120,12 @@ def latent_axes(docs: DataFrame, terms: Terms, weight: np.ndarray, items: np.nda
                 continue
             images = passages(sums(weighted[term], block, int(blocks[-1])), blocks)
             # A term of block b is in the passages that begin at b and at b - 1.
-            earlier = np.where(np.isin(block, blocks), 0, 1)[:, None] * images[np.maximum(block - 1, 0)]
+            both = images.copy()
+            both[1:] += images[:-1]
+            first = blocks[:-1][blocks[:-1] < len(both)]
+            both[first] = images[first]
             order = np.argsort(term, kind="stable")
-            total += sums((images[block] + earlier)[order], term[order], n)
+            total += sums(both[block[order]], term[order], n)
         yield pa.RecordBatch.from_arrays([pa.array([(total * weight[:, None]).tobytes()], pa.binary())], ["part"])
 
     sketch = sum_arrays(docs.mapInArrow(run, "part binary"), np.float32, draw.size).reshape(draw.shape)
@@ -143,6 +149,28 @@ def common_words(item: list[int], stretch: list[int]) -> int:
     return len(item) - open_.bit_count()
 
 
+def matches(item: list[int], stretch: list[int]) -> Iterator[tuple[float, int, int]]:
+    """Share of the item's words, in order, and borders of every window with ``MIN_SHARE`` or more of them.
+
+    Windows are ``SPREAD`` times as long as the item, so that words scattered over a long text aren't taken for it.
+    An item of up to ``SHORT`` words counts only word for word.
+    """
+    if len(item) <= SHORT:
+        for begin in range(len(stretch) - len(item) + 1):
+            if stretch[begin : begin + len(item)] == item:
+                yield 1.0, begin, begin + len(item)
+        return
+    there = set(stretch)
+    # No common subsequence is longer than the words that both have.
+    if sum(w in there for w in item) < MIN_SHARE * len(item) or common_words(item, stretch) < MIN_SHARE * len(item):
+        return
+    wide = SPREAD * len(item)
+    for begin in range(0, max(len(stretch) - wide, 0) + 1, max(len(item) // 4, 1)):
+        share = common_words(item, stretch[begin : begin + wide]) / len(item)
+        if share >= MIN_SHARE:
+            yield share, begin, min(begin + wide, len(stretch))
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -182,17 +210,17 @@ class LeakFinder:
         best: dict[tuple[int, int], tuple[int, float, int, int, int]] = {}
         for at, item in np.argwhere(images @ self.places.T >= MIN_COSINE).tolist():
             text = int(np.searchsorted(blocks, at, side="right")) - 1
-            words_of, begin = self.items[item], int(found.first[text])
-            middle = begin + (at - int(blocks[text])) * BLOCK
-            first = max(begin, middle - len(words_of))
+            words_of = self.items[item]
+            middle = int(found.first[text]) + (at - int(blocks[text])) * BLOCK
+            first = max(int(found.first[text]), middle - len(words_of))
             last = min(int(found.first[text + 1]), middle + 2 * BLOCK + len(words_of))
             stretch = found.hashes[first:last].tolist()
-            share = common_words(words_of, stretch) / len(words_of)
-            answer = self.answers[item]
-            answered = 2 * len(set(answer) & set(stretch)) >= len(answer)
-            if share >= (MIN_SHARE if answered else SURE_SHARE):
-                row = (text, share, -first, item, last)
-                best[text, item] = max(best.get((text, item), row), row)
+            for share, begin, end in matches(words_of, stretch):
+                answer = self.answers[item]
+                answered = 2 * len(set(answer) & set(stretch[begin:end])) >= len(answer)
+                if share >= (MIN_SHARE if answered else SURE_SHARE):
+                    row = (text, share, -first - begin, item, first + end)
+                    best[text, item] = max(best.get((text, item), row), row)
         return [(text, self.ids[item], share, -first - int(found.first[text]), last - int(found.first[text])) for text, share, first, item, last in best.values()]
 
 

@@ -51,6 +51,20 @@ def test_widely_leaked_items_and_frequent_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in latent_leaks.find_leaks(docs, items).collect()} == want
 
 
+def test_short_items_need_their_exact_words(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choice("abcdefghij") for _ in range(4)) for _ in range(300)]
+    items = [draw.sample(vocabulary, n) for n in (3, 4, 5, 6) for _ in range(3)]
+    docs = [[draw.choice(vocabulary) for _ in range(200)] for _ in range(300)]
+    docs[7][50:50] = items[4]
+    docs[9][199:] = items[0]
+    got = latent_leaks.find_leaks(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(7, 4), (9, 0)}
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "an item of five words")], "item_id long, text string")
