@@ -71,6 +71,28 @@ def sums(rows: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def block_sums(rows: np.ndarray, term: np.ndarray, block: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the ``rows`` of each block's terms; ``block`` ascends.
+
+    The first terms of many blocks are added together, then the second ones, and so on, in stretches that fit a cache.
+    """
+    out = np.zeros((n, rows.shape[1]), np.float32)
+    if not len(block):
+        return out
+    count = np.bincount(block, minlength=n)
+    place = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
+    table = np.full((int(count.max()), n), len(rows))
+    table[place, block] = term
+    rows = np.vstack([rows, np.zeros((1, rows.shape[1]), np.float32)])
+    step = 512
+    found = np.empty((step, rows.shape[1]), np.float32)
+    for a in range(0, n, step):
+        part, to = table[:, a : a + step], out[a : a + step]
+        for k in range(int(count[a : a + step].max())):
+            to += np.take(rows, part[k], axis=0, out=found[: len(to)], mode="clip")
+    return out
+
+
 def passages(by_block: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """Each block plus the next of the same text."""
     out = by_block.copy()
@@ -118,7 +140,7 @@ def latent_axes(docs: DataFrame, terms: Terms, weight: np.ndarray, items: np.nda
             block, term = block[use], term[use]
             if not len(block):
                 continue
-            images = passages(sums(weighted[term], block, int(blocks[-1])), blocks)
+            images = passages(block_sums(weighted, term, block, int(blocks[-1])), blocks)
             # A term of block b is in the passages that begin at b and at b - 1.
             both = images.copy()
             both[1:] += images[:-1]
@@ -160,9 +182,8 @@ def matches(item: list[int], stretch: list[int]) -> Iterator[tuple[float, int, i
             if stretch[begin : begin + len(item)] == item:
                 yield 1.0, begin, begin + len(item)
         return
-    there = set(stretch)
-    # No common subsequence is longer than the words that both have.
-    if sum(w in there for w in item) < MIN_SHARE * len(item) or common_words(item, stretch) < MIN_SHARE * len(item):
+    # Each word that the stretch lacks is missing from any common subsequence.
+    if len(item) - len(set(item).difference(stretch)) < MIN_SHARE * len(item) or common_words(item, stretch) < MIN_SHARE * len(item):
         return
     wide = SPREAD * len(item)
     for begin in range(0, max(len(stretch) - wide, 0) + 1, max(len(item) // 4, 1)):
@@ -206,7 +227,7 @@ class LeakFinder:
         use = self.weight[term] > 0
         if not use.any():
             return []
-        images = unit(passages(sums(self.axes[term[use]], block[use], int(blocks[-1])), blocks))
+        images = unit(passages(block_sums(self.axes, term[use], block[use], int(blocks[-1])), blocks))
         best: dict[tuple[int, int], tuple[int, float, int, int, int]] = {}
         for at, item in np.argwhere(images @ self.places.T >= MIN_COSINE).tolist():
             text = int(np.searchsorted(blocks, at, side="right")) - 1
