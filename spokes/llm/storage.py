@@ -11,12 +11,15 @@ from spokes import session
 
 #: Rows of a table that Spark hands to a Python task at once; texts are long.
 BATCH_ROWS = 1_000
+#: Bytes of such a batch; a longer row travels alone.
+BATCH_BYTES = 8 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """The library's session settings, and small batches so that long texts fit in a task's memory."""
     session.prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark
 
 
