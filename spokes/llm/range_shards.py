@@ -4,7 +4,8 @@ Every row gets a key: a hash of its text, then a hash of the row, so equal texts
 lie side by side, yet a text that a third of all rows share still has many keys.
 A sample drawn in proportion to row size gives the quantiles that split the keys
 into ranges of similar size.  Exact totals per range then tell at which byte each
-range starts, and a range that reaches beyond a shard's share is cut there.
+range starts, and a range that reaches beyond a shard's share is cut there, beside
+the copies of a text rather than between them if they are few.
 
 Null texts count as empty.  Repeated rows are separate rows.  Any id may be null.
 """
@@ -22,15 +23,26 @@ ROW_BYTES = 16
 RANGES_PER_SHARD = 16
 ROWS_PER_RANGE = 1_000_000
 SAMPLES_PER_RANGE = 32
+#: Keys of one text; 30 bits of its hash and 23 of the row's fill the exact integers of a double.
+KEYS_PER_TEXT = 1 << 23
+#: Copies of a text stay in one shard if they take at most this part of it.
+WHOLE_PART = 0.02
 
 
-def splitters(rows: DataFrame, ranges: int) -> list[float]:
-    """Boundaries of ``ranges`` key ranges of similar total size."""
-    # The smallest -ln(u)/size are a sample without replacement, weighted by size, in one pass.
+def splitters(rows: DataFrame, ranges: int, total: int) -> list[float]:
+    """Boundaries of ``ranges`` key ranges of similar size; ``total`` is the size of all rows.
+
+    A boundary lies at the edge of a text's keys, unless the text fills more than a range.
+    """
+    # A row of size s is drawn with the chance 1 - exp(-s * rate), in the scan: only the sample travels.
+    rate = ranges * SAMPLES_PER_RANGE / max(total, 1)
     chance = (F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 52)) + 1) / float(1 << 52)
-    sample = rows.orderBy(-F.log(chance) / F.col("size"), "key").limit(ranges * SAMPLES_PER_RANGE).select("key")
+    sample = rows.where(-F.log(chance) < F.col("size") * rate).select("key")
     keys = sorted(r.key for r in sample.toLocalIterator())
-    return sorted({keys[len(keys) * k // ranges] for k in range(1, ranges)}) if keys else []
+    cuts = sorted({keys[len(keys) * k // ranges] for k in range(1, ranges)}) if keys else []
+    texts = [cut // KEYS_PER_TEXT for cut in cuts]
+    shared = {a for a, b in zip(texts, texts[1:], strict=False) if a == b}
+    return sorted({cut if text in shared else text * KEYS_PER_TEXT for cut, text in zip(cuts, texts, strict=True)} - {0.0})
 
 
 def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -45,13 +57,13 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
         ).select(
             "doc_id", "size", "text_crc32", "row",
-            # 30 bits of the text and 23 of the row fill the exact integers of a double.
-            (F.pmod("text_hash", F.lit(1 << 30)) * (1 << 23) + F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 23))).cast("double").alias("key"),
+            (F.pmod("text_hash", F.lit(1 << 30)) * KEYS_PER_TEXT + F.pmod(F.xxhash64("doc_id", "row"), F.lit(KEYS_PER_TEXT))).cast("double").alias("key"),
         ),
         "shard-rows",
     )
-    ranges = max(shards * RANGES_PER_SHARD, -(-rows.count() // ROWS_PER_RANGE))
-    splits = [-float("inf"), *splitters(rows, ranges), float("inf")]
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ranges = max(shards * RANGES_PER_SHARD, -(-n_rows // ROWS_PER_RANGE))
+    splits = [-float("inf"), *splitters(rows, ranges, total), float("inf")]
     if len(splits) == 2:
         splits.insert(1, 0.0)
     ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(rows)
@@ -62,12 +74,16 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         at_byte, at_row = at_byte + t["bytes"], at_row + t["rows"]
     begins = docs.sparkSession.createDataFrame(starts, "range double, at_byte long, at_row long")
     order = Window.partitionBy("range").orderBy("key", "row")
-    middle = F.col("at_byte") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
+    copies = Window.partitionBy("range", F.floor(F.col("key") / KEYS_PER_TEXT))
+    after = F.col("at_byte") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ordered = ranged.join(F.broadcast(begins), "range").select(
+        "*", after.alias("after"), (F.col("at_row") + F.row_number().over(order)).alias("place")
+    ).select("*", F.sum("size").over(copies).alias("copies_size"), F.max("after").over(copies).alias("copies_after"))
+    share = max(at_byte, 1) / shards
+    middle = F.when(F.col("copies_size") <= WHOLE_PART * share, F.col("copies_after") - F.col("copies_size") / 2).otherwise(F.col("after") - F.col("size") / 2)
     placed = stored(
-        ranged.join(F.broadcast(begins), "range").select(
-            "doc_id", "size", "text_crc32",
-            F.least(F.floor(middle * shards / max(at_byte, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
-            (F.col("at_row") + F.row_number().over(order)).alias("place"),
+        ordered.select(
+            "doc_id", "size", "text_crc32", F.least(F.floor(middle / share), F.lit(shards - 1)).cast("int").alias("shard"), "place"
         ),
         "shard-places",
     )

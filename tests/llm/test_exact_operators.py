@@ -133,6 +133,17 @@ def test_shards_are_even_and_gapless(spark):
     assert range_shards.shard_rows(docs.limit(0), 7).count() == 0
 
 
+def test_few_copies_share_a_shard(spark):
+    rows = [(i, f"text {i // 10} " * 5) for i in range(8000)]
+    out = range_shards.shard_rows(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    groups, sizes = defaultdict(set), Counter()
+    for r in out:
+        groups[r.doc_id // 10].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert all(len(g) == 1 for g in groups.values())
+    assert max(sizes.values()) - min(sizes.values()) <= 0.02 * sum(sizes.values()) / 8
+
+
 def test_longest_url_rule_wins(spark):
     urls = {
         "http://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
