@@ -179,3 +179,9 @@ def trip_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes at the start and free docks at the end of every trip."""
     lake = _lake(spark, folder)
     return station_moments.trip_availability(lake.stage_trips(), lake.stage_station_status(), lake.dim_station())
+
+
+def unserved_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures that each station lost while it was empty."""
+    lake = _lake(spark, folder)
+    return station_moments.unserved_departures(lake.stage_trips(), lake.stage_station_status(), lake.dim_station())

@@ -128,6 +128,11 @@ class VersionedTable:
         """Whether ``batch`` of ``stream`` (or a later one) is part of the current version."""
         return batch <= (self.commit() or {}).get("batches", {}).get(stream, -1)
 
+    def pointer(self, schema: T.StructType) -> dict:
+        """Record of the current version for a release, which then reads these files with the columns of ``schema``."""
+        meta = self.commit()
+        return meta | {"schema": json.loads(schema.json()), "folders": {k: self._resolve(folder) for k, folder in meta["folders"].items()}}
+
     def start_from(self, other: VersionedTable) -> int:
         """Start the table with the current files of ``other``, which later changes here leave alone."""
         meta = other.commit()

@@ -103,20 +103,25 @@ def station_occupancy(fct_status: DataFrame, dim_station: DataFrame, station_row
     )
 
 
-def station_empty_full_time(staged_status: DataFrame, max_hold_minutes: int = MAX_HOLD_MINUTES) -> DataFrame:
-    """Minutes observed, empty and full per station and UTC day.
+def reading_spans(staged_status: DataFrame, max_hold_minutes: int = MAX_HOLD_MINUTES) -> DataFrame:
+    """Readings with the time ``_until`` which they hold.
 
     A reading holds from its time until the next reading, for at most
     ``max_hold_minutes``; the rest of a longer gap is unobserved and the last
-    reading holds nothing.  Intervals are split at UTC midnight.
+    reading holds nothing.
     """
     rows = staged_status.filter(F.col("observed_at_utc").isNotNull() & F.col("num_bikes_available").isNotNull()).select(
         "station_id", "observed_at_utc", "num_bikes_available", "num_docks_available"
     )
     nxt = with_neighbour_time(rows, "station_id", "observed_at_utc", "_next", "next").filter(F.col("_next").isNotNull())
-    start = F.col("observed_at_utc")
-    cap = start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_hold_minutes))
-    end = F.least(F.col("_next"), cap)
+    cap = F.col("observed_at_utc") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_hold_minutes))
+    return nxt.withColumn("_until", F.least(F.col("_next"), cap))
+
+
+def station_empty_full_time(staged_status: DataFrame, max_hold_minutes: int = MAX_HOLD_MINUTES) -> DataFrame:
+    """Minutes observed, empty and full per station and UTC day; see ``reading_spans``.  Spans are split at UTC midnight."""
+    nxt = reading_spans(staged_status, max_hold_minutes)
+    start, end = F.col("observed_at_utc"), F.col("_until")
     midnight = F.to_date(start).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     pieces = nxt.select(
         "station_id",

@@ -1,8 +1,8 @@
 """Layer builds: silver with its checks, and gold behind the silver gate.
 
-Gold is written as new, uncommitted table versions; a single release file makes
-all of them current together, and it is written only when no silver check
-fails.  A closed gate (or a failure while writing) leaves the previous release
+A single release file makes new versions of all gold tables current together, and it is
+written only when no silver check fails.  It points to the files of facts and dimensions
+that the lakehouse has already written; only the rest is written for it.  A closed gate (or a failure while writing) leaves the previous release
 readable.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.operators.publish import Release
+from spokes.operators.publish import Release, VersionedTable
 from spokes.plans import quality
 from spokes.plans.lakehouse import Lakehouse
 
@@ -39,9 +39,15 @@ def promote_gold(lake: Lakehouse, release_root: str | None = None) -> DataFrame:
     """
     gate = silver_gate(lake).collect()[0]
     release = Release(lake.spark, release_root or lake.path("gold"))
-    written = {
-        name: release.table(name, part).write_version(getattr(lake, name)()) for name, part in GOLD_TABLES.items()
-    }
+    written = {}
+    for name, part in GOLD_TABLES.items():
+        rows = getattr(lake, name)()
+        stored = VersionedTable(lake.spark, lake.path(name), part)
+        # A release elsewhere may outlive the lakehouse, so it gets files of its own.
+        if release_root is None and stored.exists():
+            written[name] = stored.pointer(rows.schema)
+        else:
+            written[name] = release.table(name, part).write_version(rows)
     if gate["gate"] == "open":
         release.publish(written, {"failed": gate["failed"], "warned": gate["warned"]})
     return lake.spark.createDataFrame([gate.asDict()], "silver_checks bigint, failed bigint, warned bigint, gate string")

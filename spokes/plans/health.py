@@ -1,8 +1,7 @@
 """Pipeline health: the latest check run, ingestion lag and freshness.
 
-Every aggregate here is global or per batch, and exact percentiles keep one
-count per distinct value, so their memory follows the number of distinct lags,
-not the number of rows.
+Every aggregate here is global or per batch.  Exact percentiles come from histograms,
+so no task holds the lags of a large batch.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import minutes_between
+from spokes.operators.quantiles import exact_percentile
 
 HEALTH_COLUMNS = [
     "invocation_id",
@@ -70,10 +70,10 @@ def trailing_lag_stats(fct_status: DataFrame, now: dt.datetime) -> DataFrame:
     """
     recent = fct_status.filter(F.col("observed_at_utc") >= _ts(now - LAG_SPAN))
     lag = F.col("ingestion_lag_minutes")
-    return recent.agg(
-        F.percentile(lag, 0.95).alias("p95_ingestion_lag_minutes"),
-        F.max(lag).alias("max_ingestion_lag_minutes"),
-        F.count(F.lit(1)).alias("station_observations_last_hour"),
+    totals = recent.agg(F.max(lag).alias("max_ingestion_lag_minutes"), F.count(F.lit(1)).alias("station_observations_last_hour"))
+    p95 = exact_percentile(recent.select(F.lit(0).alias("_one"), lag), "_one", "ingestion_lag_minutes", 0.95)
+    return _one_row(totals).join(F.broadcast(p95), "_one", "left").select(
+        F.col("percentile").alias("p95_ingestion_lag_minutes"), "max_ingestion_lag_minutes", "station_observations_last_hour"
     )
 
 
@@ -105,10 +105,13 @@ def batch_lag_slo(fct_status: DataFrame) -> DataFrame:
     per_batch = fct_status.groupBy(F.col("_batch_id").alias("batch_id")).agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg(lag).alias("mean_lag_minutes"),
-        F.percentile(lag, 0.95).alias("p95_lag_minutes"),
         F.max(lag).alias("max_lag_minutes"),
     )
-    return per_batch.withColumn("meets_slo", F.col("p95_lag_minutes") < F.lit(SLO_P95_MINUTES))
+    p95 = exact_percentile(fct_status, "_batch_id", "ingestion_lag_minutes", 0.95)
+    return per_batch.join(p95, F.col("batch_id").eqNullSafe(F.col("_batch_id")), "left").select(
+        "batch_id", "observations", "mean_lag_minutes", F.col("percentile").alias("p95_lag_minutes"), "max_lag_minutes",
+        (F.col("percentile") < F.lit(SLO_P95_MINUTES)).alias("meets_slo"),
+    )
 
 
 def approx_batch_lag_quantiles(fct_status: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Trips seen with their stations as they were at the time: dock turnover by month, and availability at start and end."""
+"""Trips seen with their stations as they were at the time: dock turnover, availability at start and end, and lost departures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.functions import micros_between
+from spokes.functions import hour_start, micros_between
 from spokes.operators.intervals import with_reading_at
-from spokes.plans.availability import unique_code_stations
+from spokes.plans.availability import reading_spans, unique_code_stations
 
 READING_SECONDS = 30 * 60
 DAY_MICROS = 86_400_000_000
@@ -79,3 +79,33 @@ def trip_availability(staged_trips: DataFrame, staged_status: DataFrame, dim_sta
         of(True, "observed_at_utc").alias("start_observed_at"), of(True, "num_bikes_available").alias("start_bikes"),
         of(False, "observed_at_utc").alias("end_observed_at"), of(False, "num_docks_available").alias("end_docks"),
     )
+
+
+def unserved_departures(staged_trips: DataFrame, staged_status: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Departures that each station lost while it was empty, by UTC hour of the day.
+
+    The rate is that of the same hour of the day while the station had bikes; without such time it is unknown.
+    Time counts as long as a reading holds, and trips that start outside it count nowhere.
+    """
+    codes = unique_code_stations(dim_station).filter("_code <> ''")
+    spans = reading_spans(staged_status).filter("num_bikes_available >= 0").join(codes.select(F.col("_sid").alias("station_id")), "station_id", "left_semi")
+    start, end = F.col("observed_at_utc"), F.col("_until")
+    full_hour = hour_start(start) + F.expr("INTERVAL 1 HOUR")  # a span is shorter than an hour
+    pieces = spans.select("station_id", (F.col("num_bikes_available") == 0).alias("empty"), F.inline(F.array(
+        F.struct(F.hour(start).alias("hour_of_day"), start.alias("s"), F.least(end, full_hour).alias("e")),
+        F.struct(F.hour(full_hour).alias("hour_of_day"), full_hour.alias("s"), end.alias("e")),
+    ))).filter("e > s")
+
+    def minutes(kind: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(kind, micros_between("s", "e"))), F.lit(0)) / F.lit(60_000_000.0)
+
+    hours = pieces.groupBy("station_id", "hour_of_day").agg(minutes(F.col("empty")).alias("empty_minutes"), minutes(~F.col("empty")).alias("stocked_minutes"))
+    events = staged_trips.join(codes, F.col("start_station_id") == F.col("_code")).select(F.col("_sid").alias("station_id"), "started_at_utc")
+    seen = with_reading_at(events, spans.drop("_next"), "station_id", "started_at_utc", "observed_at_utc", READING_SECONDS)
+    stocked = (F.col("reading.num_bikes_available") > 0) & (F.col("started_at_utc") < F.col("reading._until"))
+    departures = seen.filter(stocked).groupBy("station_id", F.hour("started_at_utc").alias("hour_of_day")).agg(F.count("*").alias("departures"))
+    rate = F.when(F.col("stocked_minutes") > 0, F.col("empty_minutes") * F.col("departures") / F.col("stocked_minutes"))
+    return (
+        hours.join(departures, ["station_id", "hour_of_day"], "left").withColumn("departures", F.coalesce("departures", F.lit(0)).cast("bigint"))
+        .withColumn("unserved_departures", rate)
+    )

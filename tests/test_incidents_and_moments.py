@@ -4,10 +4,12 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from spokes.operators.intervals import with_reading_at
-from spokes.operators.publish import VersionedTable
+from spokes.operators.publish import Release, VersionedTable
+from spokes.operators.quantiles import exact_percentile
 from spokes.plans import dead_letters, station_moments, trip_repair
 from spokes.plans.audits import check_incidents, ingest_audit
 from spokes.plans.facts import FCT_TRIP_COLUMNS
@@ -114,3 +116,38 @@ def test_turnover_uses_the_code_and_capacity_of_the_time(spark):
         ("pier", 1): (1, 310.0), ("pier", 2): (2, 10 * 10.0 + 20 * 18.0), ("pier", 3): (1, 620.0), ("mill", 2): (1, 45.0), ("mill", 3): (0, 155.0),
     }
     assert got == dict(want)
+
+
+def test_lost_departures_by_hour(spark):
+    stations = [("s", "S", True), ("twin1", "T", True), ("twin2", "T", True), ("blank", "", True)]
+    # Station s has bikes until 10:50, is empty until 11:10, unknown until 11:20 and then stocked for the 30 minutes a reading may hold.
+    status = [(n, at(hours=10, minutes=m), bikes, 5) for n in ("s", "twin1", "blank") for m, bikes in ((30, 2), (50, 0), (70, -1), (80, 4), (170, 4))]
+    trips = [("S", at(hours=10, minutes=m)) for m in (29, 30, 49, 50, 75, 80, 109, 110, 170, 180)] + [("T", at(hours=10, minutes=31)), ("", at(hours=10, minutes=31)), (None, None)]
+    got = station_moments.unserved_departures(
+        spark.createDataFrame(trips, "start_station_id string, started_at_utc timestamp_ntz"),
+        spark.createDataFrame(status, "station_id string, observed_at_utc timestamp_ntz, num_bikes_available long, num_docks_available long"),
+        spark.createDataFrame(stations, "station_id string, short_name string, is_current boolean"),
+    ).collect()
+    want = [("s", 10, 10.0, 20.0, 2, 1.0), ("s", 11, 10.0, 30.0, 2, 10.0 * 2 / 30)]
+    assert sorted(tuple(r[c] for c in ("station_id", "hour_of_day", "empty_minutes", "stocked_minutes", "departures", "unserved_departures")) for r in got) == want
+
+
+def test_percentiles_equal_sorted_values(spark):
+    pick = random.Random(3)
+    rows = [(key, pick.choice([None, -0.5, 3.0, pick.uniform(-2, 9)])) for key in ("a", "b", None) for _ in range(200)] + [("one", 7.25), ("none", None)]
+    groups = defaultdict(list)
+    for key, value in rows:
+        groups[key] += [] if value is None else [value]
+    for share in (0.0, 0.5, 0.95, 1.0):
+        got = {r["k"]: r["percentile"] for r in exact_percentile(spark.createDataFrame(rows, "k string, v double"), "k", "v", share).collect()}
+        assert got == pytest.approx({k: np.percentile(v, 100 * share) for k, v in groups.items() if v})
+
+
+def test_gold_release_points_to_written_tables(spark, scratch):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "n long, day string, extra string")
+    table = VersionedTable(spark, f"{scratch}/fact", "day")
+    table.publish(rows)
+    release = Release(spark, f"{scratch}/gold")
+    release.publish({"fact": table.pointer(rows.drop("extra").schema)})
+    table.publish(rows.limit(0))  # later versions leave the release alone
+    assert sorted(map(tuple, release.read("fact", "day").collect())) == [(1, "a"), (2, "b")]
