@@ -13,7 +13,7 @@ from spokes.plans.facts import FCT_STATUS_COLUMNS
 from spokes.plans.lakehouse import Lakehouse, run_root, state_root
 from spokes.schemas import BRONZE_STATUS_SCHEMA
 from spokes.sources.tables import table_path
-from spokes.streaming import runner
+from spokes.streaming import alerts, runner
 from spokes.streaming.status_fact import apply_readings
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,18 @@ def status_poll_publish(spark: SparkSession, folder: str) -> DataFrame:
     return run_poll_publish(lake.spark, folder, state_root(lake, "status_poll_publish"))
 
 
+def station_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert each time a station becomes nearly empty or full, or recovers; another run adds those of new polls."""
+    lake = Lakehouse.open(spark, folder)
+    root = state_root(lake, "station_alerts")
+    docs = runner.table_stream(lake.spark, f"{folder}/feed_docs.parquet", runner.FEED_DOC_SCHEMA)
+    statuses = alerts.poll_statuses(docs, lake.dim_station(), lake.rows("dim_station"))
+    alerts.raise_alerts(statuses, root, f"{root}/_checkpoint").awaitTermination()
+    if not _exists(lake.spark, f"{root}/alerts"):
+        return lake.spark.createDataFrame([], alerts.ALERT_SCHEMA)
+    return alerts.read_alerts(lake.spark, root)
+
+
 def bronze_status(lake: Lakehouse, root: str) -> VersionedTable:
     """The bronze status table under ``root``: the landed rows, and what the consumer has added."""
     table = VersionedTable(lake.spark, f"{root}/bronze")
