@@ -138,7 +138,8 @@ def split_words(batch: pa.RecordBatch) -> Text:
     text = np.searchsorted(offsets, starts, side="right") - 1
     names, at = as_bytes(batch["lang"])
     language = SpanHasher(names)(at[:-1], at[1:])
-    words = mix(SpanHasher(data)(starts, ends) + language[text]).view(np.int64)
+    # Multiplied, so that "en" in texts of "es" differs from "es" in texts of "en".
+    words = mix(SpanHasher(data)(starts, ends) * np.uint64(BASE) + language[text]).view(np.int64)
     words[words == 0] = 1
     return Text(data, starts, ends, np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), starts), text, words)
 

@@ -48,6 +48,14 @@ def test_phrases_equal_plain_count(spark, rows, best, least):
     assert got == plain_phrases(rows, best, least)
 
 
+def test_words_that_name_languages(spark):
+    # Made-up texts: "es" in texts of "en" isn't "en" in texts of "es".
+    rows = [("en", "es la casa. la casa"), ("es", "en la casa! en la"), ("en", "en en es"), ("es", "es en es"), (None, "en und es"), ("en", "und la")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = sorted(map(tuple, collocations(docs, 100, 3).collect()))
+    assert got == plain_phrases(rows, 100, 3)
+
+
 def test_nothing_to_count(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
     assert collocations(spark.createDataFrame([(None, None), ("en", "rare words")], "lang string, text string")).collect() == []
