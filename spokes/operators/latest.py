@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINNER = "_winner"
+#: A key with this share of all rows counts as large in ``latest_per_id``.
+LARGE_SHARE = 0.001
+#: Rows that a task of ``latest_per_id`` sorts, few enough to stay in memory.
+TASK_ROWS = 600_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,3 +37,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.select(*[F.col(k) for k in keys], *[F.col(f"{WINNER}.{c}").alias(c) for c in order + rest]).select(
         *df.columns
     )
+
+
+def latest_per_id(df: DataFrame, key: str, order: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Like ``latest_per_key`` for a large table in which most keys have few rows.
+
+    Combining copies before the shuffle means sorting all rows in the tasks that read them, which gains nothing
+    for such keys and spills once a task reads much.  So only keys with a large share of all rows (and NULL) are
+    combined there.  The other rows are dealt by key first and sorted once, in tasks of about ``task_rows`` rows.
+    """
+    # May name a few small keys too, but misses no large one.
+    large = df.stat.freqItems([key], LARGE_SHARE).collect()[0][0]
+    is_large = F.col(key).isNull() | F.coalesce(F.col(key).isin([k for k in large if k is not None]), F.lit(False))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // task_rows))
+    small = df.filter(~is_large).repartition(tasks, key)
+    return latest_per_key(small, [key], order).unionByName(latest_per_key(df.filter(is_large), [key], order))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import flag_is_one, from_epoch_seconds, local_to_utc, minutes_between
-from spokes.operators.latest import latest_per_key
+from spokes.operators.latest import latest_per_id, latest_per_key
 from spokes.operators.sequence import with_neighbour_time
 from spokes.schemas import BRONZE_TRIP_COLUMNS, STATUS_FIELDS, STATUS_FLAG_FIELDS
 
@@ -58,7 +58,7 @@ def trip_winners(bronze: DataFrame) -> DataFrame:
     order = ["_ingested_at", "_batch_id"] + [
         c for c in BRONZE_TRIP_COLUMNS if c not in ("ride_id", "_ingested_at", "_batch_id")
     ]
-    return latest_per_key(bronze, ["ride_id"], order)
+    return latest_per_id(bronze, "ride_id", order)
 
 
 def with_utc_times(trips: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from spokes.operators.latest import latest_per_key
+from spokes.operators.latest import latest_per_id, latest_per_key
 from spokes.plans.staging import observation_gaps, stage_station_status, stage_trips
 from spokes.schemas import BRONZE_STATUS_SCHEMA, BRONZE_TRIP_SCHEMA
 
@@ -37,6 +37,22 @@ def test_latest_per_key_keeps_null_key_as_one_group(spark):
     assert out == [("", "b"), ("k", "c")]
 
 
+def test_latest_per_id_equals_latest_per_key_for_large_small_and_null_keys(spark):
+    rows = [("large", i % 700, str(i)) for i in range(3000)] + [(None, i, "n") for i in range(9)]
+    rows += [(f"k{i % 2000}", i % 7, str(i)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    got = latest_per_id(df, "k", ["o"], task_rows=500)
+    assert sorted(map(str, got.collect())) == sorted(map(str, latest_per_key(df, ["k"], ["o"]).collect()))
+
+
+def test_rides_are_dealt_before_they_are_sorted(spark, capsys):
+    rows = [trip(f"R{i}", "2024-09-01 08:10:00", "2024-10-01 00:00:00", "b1") for i in range(20)]
+    stage_trips(spark.createDataFrame(rows, BRONZE_TRIP_SCHEMA)).explain()
+    plan = capsys.readouterr().out.splitlines()
+    dealt = [i for i, line in enumerate(plan) if "REPARTITION_BY_NUM" in line]
+    assert dealt and "Sort" not in plan[dealt[0] + 1]
+
+
 def status(station, reported, ingested, batch, bikes=5, installed=1):
     return (station, bikes, 0, 10, 0, installed, 1, 1, reported, None, ts(ingested), batch)
 
