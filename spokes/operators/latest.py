@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.operators.dealing import TASK_ROWS, tasks_for
+
 WINNER = "_winner"
 #: A key with this share of all rows counts as large in ``latest_per_id``.
 LARGE_SHARE = 0.001
-#: Rows that a task of ``latest_per_id`` sorts, few enough to stay in memory.
-TASK_ROWS = 600_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,6 +49,5 @@ def latest_per_id(df: DataFrame, key: str, order: Sequence[str], task_rows: int
     # May name a few small keys too, but misses no large one.
     large = df.stat.freqItems([key], LARGE_SHARE).collect()[0][0]
     is_large = F.col(key).isNull() | F.coalesce(F.col(key).isin([k for k in large if k is not None]), F.lit(False))
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // task_rows))
-    small = df.filter(~is_large).repartition(tasks, key)
+    small = df.filter(~is_large).repartition(tasks_for(df, df.count(), task_rows), key)
     return latest_per_key(small, [key], order).unionByName(latest_per_key(df.filter(is_large), [key], order))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions import hour_start, micros_between
+from spokes.operators.dealing import tasks_for
 from spokes.operators.joins import small_side
 from spokes.operators.latest import latest_per_key
 from spokes.operators.sequence import with_neighbour_time
@@ -153,8 +154,12 @@ def unique_code_stations(dim_station: DataFrame) -> DataFrame:
     )
 
 
-def trip_flows(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None = None) -> DataFrame:
-    """Departures and arrivals per current station and UTC hour (codes held by one current station)."""
+def _code_flows(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None, tasks: int) -> DataFrame:
+    """Departures and arrivals per trip code and UTC hour, with the code's station.
+
+    Most codes see few trips an hour, so grouping before the shuffle gains little and fills the memory of tasks
+    that read many trips.  Trip ends are dealt by code and hour first; the short codes are replaced by station ids after that.
+    """
     codes = small_side(unique_code_stations(dim_station), station_rows)
     trip_ends = staged_trips.select(
         F.inline(
@@ -173,11 +178,30 @@ def trip_flows(staged_trips: DataFrame, dim_station: DataFrame, station_rows: in
                 ),
             )
         )
-    ).filter(F.col("hour_start").isNotNull())
+    ).filter(F.col("code").isNotNull() & F.col("hour_start").isNotNull())
+    by_code = (
+        trip_ends.repartition(tasks, "code", "hour_start")
+        .groupBy("code", "hour_start")
+        .agg(F.sum("out").alias("trips_out"), F.sum("in_").alias("trips_in"))
+    )
+    return by_code.join(codes, F.col("code") == F.col("_code")).select(
+        F.col("_sid").alias("station_id"), "hour_start", "trips_out", "trips_in"
+    )
+
+
+def _flow_tasks(staged_trips: DataFrame) -> int:
+    """Tasks for both ends of every trip."""
+    return tasks_for(staged_trips, 2 * staged_trips.count())
+
+
+def trip_flows(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None = None) -> DataFrame:
+    """Departures and arrivals per current station and UTC hour (codes held by one current station)."""
+    tasks = _flow_tasks(staged_trips)
     return (
-        trip_ends.join(codes, F.col("code") == F.col("_code"))
-        .groupBy(F.col("_sid").alias("station_id"), "hour_start")
-        .agg(F.sum("out").cast("bigint").alias("trips_out"), F.sum("in_").cast("bigint").alias("trips_in"))
+        _code_flows(staged_trips, dim_station, station_rows, tasks)
+        .repartition(tasks, "station_id", "hour_start")
+        .groupBy("station_id", "hour_start")
+        .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
     )
 
 
@@ -189,17 +213,25 @@ def station_flow_hourly(
     Trips map to a station through codes held by exactly one current station.
     ``bikes_end`` is the last reading in the hour and ``bikes_start`` the last
     reading before it, found with a per-station window over hour rows (one
-    row per station and hour, never one per reading).
+    row per station and hour, never one per reading).  Flows and readings are
+    dealt by station once, which serves both their grouping and the window.
     """
     current_ids = small_side(dim_station.filter("is_current").select(F.col("station_id").alias("_cur")).distinct(), station_rows)
-    flows = trip_flows(staged_trips, dim_station, station_rows)
+    tasks = _flow_tasks(staged_trips)
+    flows = _code_flows(staged_trips, dim_station, station_rows, tasks)
     obs = (
         staged_status.filter(F.col("observed_at_utc").isNotNull() & F.col("num_bikes_available").isNotNull())
         .join(current_ids, F.col("station_id") == F.col("_cur"), "left_semi")
         .groupBy("station_id", hour_start("observed_at_utc").alias("hour_start"))
         .agg(F.max_by("num_bikes_available", "observed_at_utc").alias("bikes_end"))
     )
-    hours = flows.join(obs, ["station_id", "hour_start"], "full_outer")
+    hours = (
+        flows.unionByName(obs, allowMissingColumns=True)
+        .repartition(tasks, "station_id")
+        .groupBy("station_id", "hour_start")
+        # Readings have one row for each station and hour.
+        .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"), F.max("bikes_end").alias("bikes_end"))
+    )
     before = F.last("bikes_end", ignorenulls=True).over(
         Window.partitionBy("station_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
     )
