@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 PART = "_part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Makes files about a quarter smaller than the default; tables are written once and read often.
+COMPRESSION = "zstd"
 
 
 class _FileSystem:
@@ -150,7 +152,7 @@ class VersionedTable:
         written_before = [int(n[2:]) for n in self._fs.list_names("") if n.startswith("v-")]
         version = max([0, *self.versions(), *written_before]) + 1
         folder = f"v-{version:08d}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{self.root}/{folder}")
         return self.add_folder(folder, df.schema, batch, version)
 
     def add_folder(self, folder: str, schema: T.StructType, batch: tuple[str, int] | None = None, version: int | None = None) -> int:
@@ -193,7 +195,7 @@ class VersionedTable:
         folder = f"v-{version:08d}"
         target = f"{self.root}/{folder}"
         if self.partition_col is None:
-            df.write.mode("errorifexists").parquet(target)
+            df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(target)
             folders = {"": folder}
         else:
             (
@@ -202,6 +204,7 @@ class VersionedTable:
                 .hint("rebalance", F.col(PART))
                 .sortWithinPartitions(PART)
                 .write.mode("errorifexists")
+                .option("compression", COMPRESSION)
                 .partitionBy(PART)
                 .parquet(target)
             )
