@@ -32,7 +32,9 @@ def monthly_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
         trip_fact = facts.fct_trip(trips, dim, lake.rows("dim_station"))
         gold = {
             "dim_date": release.table("dim_date").write_version(dimensions.dim_date(trips, lake.stage_station_status())),
-            "fct_trip": release.table("fct_trip", "trip_date").write_version(trip_fact),
+            "fct_trip": release.table("fct_trip", "trip_date").write_version(
+                facts.fct_trip(trips, dim, lake.rows("dim_station"), by_date=True)
+            ),
             "health_mart": release.table("health_mart").write_version(
                 health.health_mart(lake.raw("check_results"), trip_fact, lake.fct_station_status(), HEALTH_NOW)
             ),

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_small(rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a side's measured ``rows`` is within ``max_rows``."""
+    return rows is not None and rows <= max_rows
+
+
 def small_side(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its measured ``rows`` is within ``max_rows``."""
-    if rows is not None and rows <= max_rows:
+    if is_small(rows, max_rows):
         return F.broadcast(df)
     return df

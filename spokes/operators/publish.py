@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,15 @@ def partition_dir(value) -> str:
     return f"{PART}={NULL_PARTITION if value is None else value}"
 
 
+def dealt_by(df: DataFrame, value: Column) -> DataFrame:
+    """``df`` with the rows of each ``value`` brought together in few tasks, ready to be written partitioned by it.
+
+    Columns that are looked up or derived afterwards need not be moved.  Keep the column ``PART``,
+    by which ``VersionedTable`` knows that the rows are dealt; it isn't stored.
+    """
+    return df.withColumn(PART, value).hint("rebalance", F.col(PART))
+
+
 class VersionedTable:
     """A Parquet table published in atomic versions, optionally partitioned by one column."""
 
@@ -186,8 +195,9 @@ class VersionedTable:
         ``replace=None`` replaces every partition; otherwise only the partition
         values in ``replace`` are replaced (those left without rows disappear)
         and all other partitions keep their current files.  ``df`` must then
-        hold exactly the new rows of those partitions.  Returns the commit
-        record for ``commit_version``.
+        hold exactly the new rows of those partitions.  Rows that ``dealt_by``
+        has dealt aren't moved again.  Returns the commit record for
+        ``commit_version``.
         """
         previous = self.commit()
         written_before = [int(n[2:]) for n in self._fs.list_names("") if n.startswith("v-")]
@@ -198,11 +208,10 @@ class VersionedTable:
             df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(target)
             folders = {"": folder}
         else:
+            # Rows of a partition come together first, so it gets few files; Spark splits the large ones.
+            dealt = df if PART in df.columns else dealt_by(df, F.col(self.partition_col).cast("string"))
             (
-                # Rows of a partition come together first, so it gets few files; Spark splits the large ones.
-                df.withColumn(PART, F.col(self.partition_col).cast("string"))
-                .hint("rebalance", F.col(PART))
-                .sortWithinPartitions(PART)
+                dealt.sortWithinPartitions(PART)
                 .write.mode("errorifexists")
                 .option("compression", COMPRESSION)
                 .partitionBy(PART)
@@ -215,7 +224,7 @@ class VersionedTable:
                 dropped = {partition_dir(v) for v in replace}
                 folders = {k: v for k, v in previous["folders"].items() if k not in dropped}
                 folders.update(written)
-        return {"version": version, "schema": json.loads(df.schema.json()), "folders": folders, **(note or {})}
+        return {"version": version, "schema": json.loads(df.drop(PART).schema.json()), "folders": folders, **(note or {})}
 
     def commit_version(self, meta: dict) -> int:
         """Make a written version current; one atomic file creation."""

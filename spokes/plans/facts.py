@@ -13,9 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import date_key, haversine_km, minutes_between, seconds_diff
-from spokes.operators.joins import small_side
+from spokes.operators.joins import is_small, small_side
+from spokes.operators.publish import PART, dealt_by
 from spokes.plans.staging import with_gap_minutes
 
+#: Columns of staged trips from which the trip fact is made.
+TRIP_FACT_SOURCE = [
+    "ride_id",
+    "started_at_utc",
+    "ended_at_utc",
+    "start_station_id",
+    "end_station_id",
+    "start_lat",
+    "start_lng",
+    "end_lat",
+    "end_lng",
+    "member_casual",
+    "rideable_type",
+]
+
 FCT_TRIP_COLUMNS = [
     "ride_id",
     "trip_date",
@@ -71,17 +87,33 @@ def trip_measures(staged_trips: DataFrame) -> DataFrame:
     )
 
 
-def fct_trip(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None = None) -> DataFrame:
+def fct_trip(
+    staged_trips: DataFrame, dim_station: DataFrame, station_rows: int | None = None, by_date: bool = False
+) -> DataFrame:
     """Trip fact: current start/end station keys, UTC date and hour keys, duration, distance.
 
     A code matching two current stations duplicates the trip; an unmatched code
     gives a NULL key.  The station side is broadcast when its size is known to
-    be small.
+    be small.  With ``by_date``, rows are for a table partitioned by
+    ``trip_date``: trips are then dealt by date before they get the keys, which
+    are half of a row, unless the station side is too large to broadcast.
     """
+    trips = staged_trips.select(
+        "ride_id",
+        "started_at_utc",
+        "ended_at_utc",
+        "start_station_id",
+        "end_station_id",
+        "member_casual",
+        "rideable_type",
+        haversine_km("start_lat", "start_lng", "end_lat", "end_lng").alias("distance_km"),
+    )
+    if by_date and is_small(station_rows):
+        trips = dealt_by(trips, F.to_date("started_at_utc"))
     codes = small_side(current_by_code(dim_station), station_rows)
     start = codes.select(F.col("_code").alias("_s_code"), F.col("station_key").alias("start_station_key"))
     end = codes.select(F.col("_code").alias("_e_code"), F.col("station_key").alias("end_station_key"))
-    trips = staged_trips.join(start, F.col("start_station_id") == F.col("_s_code"), "left").join(
+    trips = trips.join(start, F.col("start_station_id") == F.col("_s_code"), "left").join(
         end, F.col("end_station_id") == F.col("_e_code"), "left"
     )
     return trips.select(
@@ -98,7 +130,8 @@ def fct_trip(staged_trips: DataFrame, dim_station: DataFrame, station_rows: int
         F.col("member_casual").alias("member_type"),
         "rideable_type",
         seconds_diff("started_at_utc", "ended_at_utc").alias("trip_duration_sec"),
-        haversine_km("start_lat", "start_lng", "end_lat", "end_lng").alias("distance_km"),
+        "distance_km",
+        *[c for c in trips.columns if c == PART],
     )
 
 

@@ -33,7 +33,7 @@ def merge_trip_fact(
     """
     current = target.read()
     if current is None:
-        return target.publish(facts.fct_trip(staged, dim_station, station_rows), batch=batch)
+        return target.publish(facts.fct_trip(staged, dim_station, station_rows, by_date=True), batch=batch)
     newest = target.partitions()[-1:]
     mark = target.read_partitions(newest.__contains__).agg(F.max("started_at_utc").alias("m")).collect()[0]["m"]
     delta_trips = staged if mark is None else staged.filter(F.col("started_at_utc") > F.lit(mark))

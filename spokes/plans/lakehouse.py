@@ -117,7 +117,7 @@ class Lakehouse:
     def fct_trip(self) -> DataFrame:
         return self._table(
             "fct_trip",
-            lambda: facts.fct_trip(self.stage_trips(), self.dim_station(), self.rows("dim_station")),
+            lambda: facts.fct_trip(self.stage_trips(), self.dim_station(), self.rows("dim_station"), by_date=True),
             partition_col=FACT_DATES["fct_trip"],
         )
 

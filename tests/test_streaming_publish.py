@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokes.operators.publish import Release, VersionedTable
+from spokes.plans.facts import fct_trip
 from spokes.streaming import runner
 
 
@@ -103,3 +104,29 @@ def test_release_publishes_together(spark, scratch):
     assert rel.read("a") is None
     rel.publish({"a": a})
     assert rel.read("a").collect()[0]["v"] == 1
+
+
+def test_trips_are_dealt_by_date_before_they_get_station_keys(spark, scratch, capsys):
+    day = dt.datetime(2024, 3, 1, 8)
+    cols = "ride_id string, started_at_utc timestamp_ntz, ended_at_utc timestamp_ntz, start_station_id string, end_station_id string, "
+    cols += "member_casual string, rideable_type string, start_lat double, start_lng double, end_lat double, end_lng double"
+    starts = [day + dt.timedelta(days=i % 3) for i in range(30)] + [None]
+    rows = [(f"R{i}", at, at, "A1", "B2" if i % 2 else None, "member", None, 40.7, -74.0, 40.8, -74.0) for i, at in enumerate(starts)]
+    trips = spark.createDataFrame(rows, cols)
+    dim = spark.createDataFrame([("key-a", "A1", True), ("key-b", "B2", True)], "station_key string, short_name string, is_current boolean")
+    plain = fct_trip(trips, dim, 2)
+    for station_rows in (2, None):  # stations of unknown number aren't broadcast, so whole rows are dealt
+        table = VersionedTable(spark, f"{scratch}/fact-{station_rows}", "trip_date")
+        table.publish(fct_trip(trips, dim, station_rows, by_date=True))
+        assert table.read().columns == plain.columns
+        assert sorted(map(str, table.read().collect())) == sorted(map(str, plain.collect()))
+        assert table.partitions() == [None, "2024-03-01", "2024-03-02", "2024-03-03"]
+        assert len(glob.glob(f"{table.root}/v-*/_part=*/*.parquet")) == 4
+    capsys.readouterr()
+    fct_trip(trips, dim, 2, by_date=True).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert len(moved) == 1 and "REBALANCE" in moved[0]
+    fct_trip(trips, dim, 2, by_date=True).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = plan.split(") Exchange\n")[1].split("\n")[0]
+    assert "start_station_id" in shuffled and "station_key" not in shuffled
