@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.operators.latest import IS_EARLIER, IS_LATEST
 from spokes.operators.publish import VersionedTable
 from spokes.plans import facts, incremental, staging, trip_repair
 from spokes.plans.lakehouse import Lakehouse
@@ -25,10 +26,12 @@ def merged_trip_fact(lake: Lakehouse) -> VersionedTable:
     target = VersionedTable(lake.spark, lake.path("fct_trip_incremental"), "trip_date")
     if target.has_batch("runs", 1):
         return target
-    bronze = lake.raw("trip_rows")
     dims = (lake.dim_station(), lake.rows("dim_station"))
-    first = staging.stage_trips(bronze.filter(F.col("_ingested_at") < F.lit(TRIP_CUTOFF).cast("timestamp_ntz")))
-    for run, trips in enumerate((first, lake.stage_trips())):
+    staged = lake.materialized(
+        "stage_trips_twice",
+        lambda: staging.stage_trips_twice(lake.raw("trip_rows"), TRIP_CUTOFF).select(*facts.TRIP_FACT_SOURCE, IS_EARLIER, IS_LATEST),
+    )
+    for run, trips in enumerate((staged.filter(IS_EARLIER), staged.filter(IS_LATEST))):
         if not target.has_batch("runs", run):
             incremental.merge_trip_fact(target, trips, *dims, batch=("runs", run))
     return target

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import flag_is_one, from_epoch_seconds, local_to_utc, minutes_between
-from spokes.operators.latest import latest_per_id, latest_per_key
+from spokes.operators.latest import IS_EARLIER, IS_LATEST, latest_per_id, latest_per_key
 from spokes.operators.sequence import with_neighbour_time
 from spokes.schemas import BRONZE_TRIP_COLUMNS, STATUS_FIELDS, STATUS_FLAG_FIELDS
 
@@ -47,18 +49,18 @@ STAGED_STATUS_COLUMNS = [
 ]
 
 
-def trip_winners(bronze: DataFrame) -> DataFrame:
+def trip_winners(bronze: DataFrame, earlier: Column | None = None) -> DataFrame:
     """The most recently ingested bronze copy of each ride, unchanged.
 
     Ties on ``_ingested_at`` go to the greatest ``_batch_id`` and then to the
     greatest remaining columns in column order, so the winner is the same on
-    every run.
+    every run.  ``earlier`` asks for a second state, see ``latest_per_key``.
     """
     bronze = bronze.select(*BRONZE_TRIP_COLUMNS)
     order = ["_ingested_at", "_batch_id"] + [
         c for c in BRONZE_TRIP_COLUMNS if c not in ("ride_id", "_ingested_at", "_batch_id")
     ]
-    return latest_per_id(bronze, "ride_id", order)
+    return latest_per_id(bronze, "ride_id", order, earlier=earlier)
 
 
 def with_utc_times(trips: DataFrame) -> DataFrame:
@@ -77,6 +79,16 @@ def stage_trips(bronze: DataFrame) -> DataFrame:
     return with_utc_times(trip_winners(bronze)).select(*STAGED_TRIP_COLUMNS)
 
 
+def stage_trips_twice(bronze: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Silver trips as of ``cutoff`` and as of now, in one pass over the bronze copies.
+
+    Rows with ``IS_EARLIER`` are those of ``stage_trips`` over the copies ingested
+    before ``cutoff``, rows with ``IS_LATEST`` those over all copies.
+    """
+    before = F.col("_ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return with_utc_times(trip_winners(bronze, before)).select(*STAGED_TRIP_COLUMNS, IS_EARLIER, IS_LATEST)
+
+
 def type_status(rows: DataFrame) -> DataFrame:
     """Epoch ``last_reported`` to naive UTC ``observed_at_utc``; 0/1 flags to booleans."""
     return rows.withColumns(

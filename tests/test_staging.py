@@ -1,7 +1,7 @@
 import datetime as dt
 
-from spokes.operators.latest import latest_per_id, latest_per_key
-from spokes.plans.staging import observation_gaps, stage_station_status, stage_trips
+from spokes.operators.latest import IS_EARLIER, IS_LATEST, latest_per_id, latest_per_key
+from spokes.plans.staging import observation_gaps, stage_station_status, stage_trips, stage_trips_twice
 from spokes.schemas import BRONZE_STATUS_SCHEMA, BRONZE_TRIP_SCHEMA
 
 
@@ -98,3 +98,25 @@ def test_gaps_cross_midnight(spark):
     staged = stage_station_status(spark.createDataFrame(rows, BRONZE_STATUS_SCHEMA))
     gaps = sorted((r[1], r[2]) for r in observation_gaps(staged).collect())
     assert gaps[0][1] is None and gaps[1][1] == 2.0
+
+
+def test_one_pass_stages_trips_as_of_a_cutoff_and_as_of_now(spark, capsys):
+    old, new = "2024-10-01 00:00:00", "2024-11-01 00:00:00"
+    rows = [
+        trip("only_old", "2024-09-01 08:10:00", old, "b1"),
+        trip("only_new", "2024-09-01 08:10:00", new, "b2"),
+        trip("corrected", "2024-09-01 08:10:00", old, "b1"),
+        trip("corrected", "2024-09-01 08:20:00", old, "b1"),
+        trip("corrected", "2024-09-01 08:15:00", new, "b2"),
+        trip("repeated", None, old, "b1"),
+        trip("repeated", None, old, "b1"),
+    ]
+    rows += [trip("large", f"2024-09-01 08:10:{i % 60:02d}", (old, new)[i % 2], "b1") for i in range(500)]
+    bronze = spark.createDataFrame(rows, BRONZE_TRIP_SCHEMA)
+    both = stage_trips_twice(bronze, ts("2024-10-15 00:00:00"))
+    for flag, copies in ((IS_EARLIER, bronze.filter("_batch_id = 'b1' and _ingested_at < '2024-10-15'")), (IS_LATEST, bronze)):
+        assert sorted(map(str, both.filter(flag).drop(IS_EARLIER, IS_LATEST).collect())) == sorted(map(str, stage_trips(copies).collect()))
+    assert both.count() == 7  # the corrected and the large ride have two states
+    capsys.readouterr()
+    both.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
