@@ -27,17 +27,18 @@ GOLD_TABLES = {
 }
 
 
-def silver_gate(lake: Lakehouse) -> DataFrame:
-    """The gate row over the ten silver checks."""
-    return quality.silver_gate({"stage_trips": lake.stage_trips(), "stage_station_status": lake.stage_station_status()})
+def silver_outcomes(lake: Lakehouse) -> DataFrame:
+    """Outcomes of the ten silver checks."""
+    return quality.silver_outcomes({"stage_trips": lake.stage_trips(), "stage_station_status": lake.stage_station_status()})
 
 
-def promote_gold(lake: Lakehouse, release_root: str | None = None) -> DataFrame:
+def promote_gold(lake: Lakehouse, release_root: str | None = None, silver: DataFrame | None = None) -> DataFrame:
     """Build gold into new versions and publish them only if the silver gate is open.
 
+    ``silver`` may hold the outcomes of the silver checks if they have been run.
     Returns the gate row: silver_checks, failed, warned, gate.
     """
-    gate = silver_gate(lake).collect()[0]
+    gate = quality.gate_over(silver_outcomes(lake) if silver is None else silver).collect()[0]
     release = Release(lake.spark, release_root or lake.path("gold"))
     written = {}
     for name, part in GOLD_TABLES.items():
@@ -65,6 +66,8 @@ def build_silver(lake: Lakehouse) -> DataFrame:
 
 def build_gold(lake: Lakehouse, release_root: str | None = None) -> DataFrame:
     """Gold behind the gate, followed by all checks; returns each check's outcome and the gate."""
-    gate = promote_gold(lake, release_root).select(F.lit("silver_gate").alias("test_name"), F.col("gate").alias("status"))
-    outcomes = quality.outcome_rows(quality.check_outcomes(lake.models(), lake.rows("dim_station")))
-    return gate.unionByName(outcomes.select("test_name", "status"))
+    checked = silver_outcomes(lake)
+    silver = lake.spark.createDataFrame(checked.collect(), checked.schema)  # ten rows, for the gate and the result
+    gate = promote_gold(lake, release_root, silver).select(F.lit("silver_gate").alias("test_name"), F.col("gate").alias("status"))
+    gold = quality.outcome_rows(quality.check_outcomes(lake.models(), lake.rows("dim_station"), silver=False))
+    return gate.unionByName(silver.select("test_name", "status")).unionByName(gold.select("test_name", "status"))

@@ -249,21 +249,32 @@ def _counted(df: DataFrame, test_name: str, severity: str = "error") -> DataFram
     )
 
 
-def check_outcomes(models: Mapping[str, DataFrame], station_rows: int | None = None) -> DataFrame:
+def check_outcomes(models: Mapping[str, DataFrame], station_rows: int | None = None, silver: bool = True) -> DataFrame:
     """All 37 checks as one small table: test_name, severity, failures.
 
+    Without ``silver``, the ten of ``silver_outcomes`` are left out, for callers that have run them.
+
     Failures count rows for not-null, relationship, predicate and the two list
     checks, offending values for uniqueness and accepted values, and 1 or 0
     for the match rate.
     """
     one = _counted
-    rows = row_check_counts(models, NOT_NULL_CHECKS + EXPRESSION_CHECKS).select("test_name", "severity", "failures")
+
+    def wanted(model: str) -> bool:
+        return silver or model not in SILVER_MODELS
+
+    row_checks = [c for c in NOT_NULL_CHECKS + EXPRESSION_CHECKS if wanted(c.model)]
+    rows = row_check_counts(models, row_checks).select("test_name", "severity", "failures")
     dup = duplicate_values(models)
     uniq = [
-        one(dup.filter((F.col("model") == m) & (F.col("column_name") == c)), f"unique:{m}:{c}") for m, c in UNIQUE_CHECKS
+        one(dup.filter((F.col("model") == m) & (F.col("column_name") == c)), f"unique:{m}:{c}")
+        for m, c in UNIQUE_CHECKS
+        if wanted(m)
     ]
-    bad = accepted_value_violations(models["stage_trips"])
-    acc = [one(bad.filter(F.col("column_name") == c), f"accepted_values:{m}:{c}") for m, c, _ in ACCEPTED_VALUES]
+    acc = []
+    if silver:
+        bad = accepted_value_violations(models["stage_trips"])
+        acc = [one(bad.filter(F.col("column_name") == c), f"accepted_values:{m}:{c}") for m, c, _ in ACCEPTED_VALUES]
     orphans = orphan_station_keys(models["fct_trip"], models["dim_station"], station_rows)
     rel = [one(orphans.filter(F.col("column_name") == c), f"relationships:{m}:{c}") for m, c, _, _ in RELATIONSHIP_CHECKS]
     several = one(several_current_versions(models["dim_station"]), "one_current_version")
@@ -301,7 +312,12 @@ def silver_outcomes(models: Mapping[str, DataFrame]) -> DataFrame:
 
 def silver_gate(models: Mapping[str, DataFrame]) -> DataFrame:
     """The gate over the ten silver checks: open when none fails; warnings do not block."""
-    summary = silver_outcomes(models).agg(
+    return gate_over(silver_outcomes(models))
+
+
+def gate_over(outcomes: DataFrame) -> DataFrame:
+    """The gate row over outcomes of silver checks."""
+    summary = outcomes.agg(
         F.count(F.lit(1)).alias("silver_checks"),
         F.count_if(F.col("status").isin("fail", "error")).alias("failed"),
         F.count_if(F.col("status") == "warn").alias("warned"),

@@ -3,10 +3,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokes.plans import health, quality
+from spokes.plans.builds import build_gold
 from spokes.plans.facts import fct_trip
+from spokes.plans.lakehouse import Lakehouse
 from spokes.plans.stations import build_history, dim_station
 from spokes.plans.staging import stage_trips
-from spokes.schemas import BRONZE_TRIP_SCHEMA, CHECK_RESULT_SCHEMA, STATION_INFO_SCHEMA
+from spokes.schemas import BRONZE_STATUS_SCHEMA, BRONZE_TRIP_SCHEMA, CHECK_RESULT_SCHEMA, STATION_INFO_SCHEMA
 
 T = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -116,3 +118,22 @@ def test_match_rate_threshold(spark):
         trips_df = spark.createDataFrame([(f"C{i}", "") for i in range(matched)] + [(c, None) for c in codes], "start_station_id string, end_station_id string")
         r = quality.xref_match_rate(trips_df, dim_rows, matched).collect()[0]
         assert r["codes"] == 20 and r["matched"] == matched and r["status"] == status
+
+
+def test_gold_build_runs_each_check_once(spark, scratch, monkeypatch):
+    trip = ("R1", "Odd bike", T, T + dt.timedelta(minutes=5), "a", "A1", "b", "A1", 40.7, -74.0, 40.8, -74.0, "member", "f", T, "b")
+    tables = {  # rows made up for the test
+        "trip_rows": ([trip], BRONZE_TRIP_SCHEMA),
+        "status_rows": ([("s1", 3, 0, 7, 0, 1, 1, 1, 1704067200, 1, T, "b")], BRONZE_STATUS_SCHEMA),
+        "station_info": ([("s1", "A1", "One", 40.7, -74.0, 10, T, "b1")], STATION_INFO_SCHEMA),
+        "check_results": ([], CHECK_RESULT_SCHEMA),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    lake = Lakehouse.open(spark, scratch)
+    expected = quality.outcome_rows(quality.check_outcomes(lake.models())).select("test_name", "status").collect()
+    passes, count = [], quality.accepted_value_violations
+    monkeypatch.setattr(quality, "accepted_value_violations", lambda trips: passes.append(trips) or count(trips))
+    built = build_gold(lake).collect()
+    assert len(passes) == 1
+    assert sorted(built) == sorted([*expected, ("silver_gate", "closed")]) and len(built) == 38
